@@ -61,6 +61,11 @@ class Extracts:
         resolution = resolve_headers(usable, inputs.measure_map)
         return cls(inputs, man, usable, resolution, file_layouts(resolution))
 
+    def only(self, releases: list[str]) -> "Extracts":
+        """The same deliveries restricted to the lines of ``releases``."""
+        layouts = self.layouts.where(F.col("release_label").isin(releases))
+        return Extracts(self.inputs, self.manifest, self.usable, self.resolution, layouts, None, self._measures)
+
     # ---- planning facts (small collects over the manifest) ----
 
     def measures(self) -> dict[str, list[str]]:
