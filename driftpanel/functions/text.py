@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from driftpanel.contract import KEY_WIDTH, MEASURE_TYPE
 
-# One CSV field: runs of plain characters and double-quoted segments (a doubled quote is two
-# adjacent segments), optionally ending in a quote that is never closed. Possessive quantifiers
-# keep the Java matcher linear and its stack flat on long quoted prose.
-CSV_FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+")*+(?:"[^"]*+)?)'
+# A comma and the CSV field after it: runs of plain characters and double-quoted segments (a
+# doubled quote is two adjacent segments), optionally ending in a quote that is never closed.
+# Lines are matched with a comma put in front, so every match consumes at least that comma and
+# an empty first field cannot make the matcher skip ahead. Possessive quantifiers keep the Java
+# matcher linear and its stack flat on long quoted prose.
+CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+(?:"[^"]*+)?)'
 
 # Leading or trailing white space, Unicode aware: spaces, tabs, no-break and other wide spaces.
 _SPACE = r"[\s\p{Z}\x{0085}]"
@@ -30,7 +32,7 @@ def split_csv_line(line: Column) -> Column:
     pattern. A trailing comma yields a trailing empty field in both paths.
     """
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
     )
 
 
