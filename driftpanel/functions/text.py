@@ -17,9 +17,14 @@ from driftpanel.contract import KEY_WIDTH, MEASURE_TYPE
 # matcher linear and its stack flat on long quoted prose.
 CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+(?:"[^"]*+)?)'
 
-# Leading or trailing white space, Unicode aware: spaces, tabs, no-break and other wide spaces.
-_SPACE = r"[\s\p{Z}\x{0085}]"
-EDGE_SPACE_PATTERN = rf"^{_SPACE}+|{_SPACE}+$"
+# White space stripped from the ends of cells: ASCII white space, next-line, and every Unicode
+# space and line or paragraph separator (no-break, ogham, en/em and other widths, narrow
+# no-break, medium mathematical, ideographic).
+SPACE_CHARACTERS = (
+    " \t\n\x0b\x0c\r\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -50,7 +55,7 @@ def quote_count(line: Column) -> Column:
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
+    return F.btrim(text, F.lit(SPACE_CHARACTERS))
 
 
 def clean_label(text: Column) -> Column:

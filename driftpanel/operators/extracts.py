@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from driftpanel.contract import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
 from driftpanel.functions.text import clean_label, normalize_key, parse_decimal, split_csv_line, unquote
-from driftpanel.session import ensure_checkpoint_dir
+from driftpanel.session import new_run_folder
 from driftpanel.sources.header import file_layouts, resolve_headers, warn_unresolved
 from driftpanel.sources.manifest import manifest, usable_files, usable_releases, warn_skipped
 from driftpanel.sources.tables import Inputs
@@ -36,6 +36,11 @@ def measure_categories(measure_map: DataFrame) -> dict[str, list[str]]:
     return {c: sorted(ms) for c, ms in out.items()}
 
 
+def materialize(small: DataFrame) -> DataFrame:
+    """Compute a small metadata table once and keep it as a local relation."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+
+
 def cell(name: str) -> Column:
     """Unquoted text of field ``name`` in a parsed line; NULL when unresolved or past the end."""
     position = F.try_element_at(F.col("positions"), F.lit(name))
@@ -56,10 +61,18 @@ class Extracts:
 
     @classmethod
     def of(cls, inputs: Inputs) -> "Extracts":
-        man = manifest(inputs.release_files, inputs.extract_lines)
+        """Plan the deliveries: manifest, header resolution and per-file layouts.
+
+        These are metadata, one row per delivered file (or per wanted field of a file), so
+        each is computed once by Spark and then held as a small local table. Every later plan
+        embeds them instead of recomputing them, which also keeps the single scan of
+        ``extract_lines`` for line counts out of the line-processing plans.
+        """
+        man = materialize(manifest(inputs.release_files, inputs.extract_lines))
         usable = usable_files(man)
-        resolution = resolve_headers(usable, inputs.measure_map)
-        return cls(inputs, man, usable, resolution, file_layouts(resolution))
+        resolution = materialize(resolve_headers(usable, inputs.measure_map))
+        layouts = materialize(file_layouts(resolution))
+        return cls(inputs, man, usable, resolution, layouts)
 
     def only(self, releases: list[str]) -> "Extracts":
         """The same deliveries restricted to the lines of ``releases``."""
@@ -133,18 +146,22 @@ class Extracts:
     def narrow_lines(self) -> DataFrame:
         """Every usable line reduced to ids, key, geography and its category's measures.
 
-        The joins read this three times (once per category), so it is checkpointed: the wide
-        lines are scanned and split once, and the lineage is cut at a small, typed table in
-        the shared checkpoint folder.
+        The category joins read this once per category, so it is written once as Parquet
+        partitioned by category into the shared checkpoint folder: the wide lines are scanned
+        and split a single time, the lineage is cut at a small typed table, and each join side
+        reads only its own category's files and columns.
         """
         if self._narrow is None:
             all_measures = sorted(m for ms in self.measures().values() for m in ms)
             lines = self.parsed_lines().select(
-                "release_label", "category", "file_id", "line_id",
+                "release_label", "file_id", "line_id",
                 normalize_key(cell(KEY)).alias(KEY),
                 *[clean_label(cell(g)).alias(g) for g in GEOGRAPHY],
                 *[parse_decimal(cell(m)).alias(m) for m in all_measures],
+                "category",
             )
-            ensure_checkpoint_dir(lines.sparkSession)
-            self._narrow = lines.checkpoint(eager=True)
+            spark = lines.sparkSession
+            path = new_run_folder(spark, "lines")
+            lines.write.partitionBy("category").parquet(path)
+            self._narrow = spark.read.schema(lines.schema).parquet(path)
         return self._narrow

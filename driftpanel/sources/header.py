@@ -46,17 +46,18 @@ def measures_by_category(measure_map: DataFrame) -> DataFrame:
     )
 
 
-def wanted_fields(files: DataFrame, measure_map: DataFrame) -> DataFrame:
+def wanted_fields(files: DataFrame, measure_map: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per file and wanted field: key, geography (professions only) and measures."""
-    base = files.select(*_FILE_COLUMNS)
-    key = base.select(*_FILE_COLUMNS, F.lit(KEY).alias("field"), F.lit(KEY).alias("canonical_name"), F.lit("key").alias("kind"))
+    cols = (*_FILE_COLUMNS, *extra)
+    base = files.select(*cols)
+    key = base.select(*cols, F.lit(KEY).alias("field"), F.lit(KEY).alias("canonical_name"), F.lit("key").alias("kind"))
     geography = base.where(F.col("category") == GEOGRAPHY_CATEGORY).select(
-        *_FILE_COLUMNS, F.explode(F.array(*[F.lit(g) for g in GEOGRAPHY])).alias("field")
+        *cols, F.explode(F.array(*[F.lit(g) for g in GEOGRAPHY])).alias("field")
     )
-    geography = geography.select(*_FILE_COLUMNS, "field", F.col("field").alias("canonical_name"), F.lit("geography").alias("kind"))
+    geography = geography.select(*cols, "field", F.col("field").alias("canonical_name"), F.lit("geography").alias("kind"))
     # The measure map is the fixed list of kept measures, so it is safe to broadcast.
     measures = base.join(F.broadcast(measures_by_category(measure_map)), "category").select(
-        *_FILE_COLUMNS, F.col("base_name").alias("field"), "canonical_name", F.lit("measure").alias("kind")
+        *cols, F.col("base_name").alias("field"), "canonical_name", F.lit("measure").alias("kind")
     )
     return key.unionByName(geography).unionByName(measures)
 
@@ -71,36 +72,47 @@ def header_columns(files: DataFrame) -> DataFrame:
     return first.withColumn("name", F.lower(F.trim("header")))
 
 
+def counted_names(header: F.Column) -> F.Column:
+    """Header entries ``(pos, header, name)`` that count: the first of each exact spelling."""
+    names = header_names(header)
+    indexed = F.transform(
+        names, lambda n, i: F.struct((i + 1).alias("pos"), n.alias("header"), F.lower(F.trim(n)).alias("name"))
+    )
+    return F.filter(indexed, lambda e: F.array_position(names, e["header"]) == e["pos"])
+
+
+def _last_position(entries: F.Column, name: F.Column) -> F.Column:
+    """Greatest position among counting entries whose compared name equals ``name``."""
+    return F.array_max(F.transform(F.filter(entries, lambda e: e["name"] == name), lambda e: e["pos"]))
+
+
 def resolve_headers(files: DataFrame, measure_map: DataFrame) -> DataFrame:
     """Resolution rows for the given files (``file_id, release_label, category, year_suffixes,
     header_line``): the contract columns, NULL position, header and suffix when nothing matches.
+
+    Each file's header is matched as an array inside its own row, so resolution is a single
+    projection over one row per file and wanted field, with no shuffle.
     """
-    wanted = wanted_fields(files, measure_map)
-    plain = wanted.where(F.col("kind") != "measure").select(
-        "file_id", "field", F.col("field").alias("candidate"), F.lit(0).alias("priority"), F.lit(None).cast("string").alias("suffix")
-    )
-    suffixed = wanted.where(F.col("kind") == "measure").select(
-        "file_id", "field", F.posexplode("year_suffixes").alias("priority", "suffix")
-    )
-    suffixed = suffixed.select(
-        "file_id", "field", F.concat_ws("_", "field", "suffix").alias("candidate"), "priority", "suffix"
-    )
-    candidates = plain.unionByName(suffixed)
-    headers = header_columns(files).withColumnRenamed("name", "candidate")
-    matches = candidates.join(headers, ["file_id", "candidate"])
-    best = matches.groupBy("file_id", "field").agg(
-        F.min(F.struct("priority", (-F.col("header_position")).alias("neg_position"), "header_position", "header", "suffix")).alias("best")
-    )
-    resolved = wanted.join(best, ["file_id", "field"], "left")
+    with_entries = files.withColumn("_entries", counted_names(F.col("header_line")))
+    wanted = wanted_fields(with_entries, measure_map, extra=("_entries", "header_line"))
+    entries = F.col("_entries")
+    plain = _last_position(entries, F.col("field"))
+    per_suffix = F.transform("year_suffixes", lambda s: _last_position(entries, F.concat(F.col("field"), F.lit("_"), s)))
+    first_hit = F.array_position(F.transform(per_suffix, lambda p: p.isNotNull()), True)
+    measure_position = F.when(first_hit > 0, F.element_at(per_suffix, first_hit.cast("int")))
+    is_measure = F.col("kind") == "measure"
+    position = F.when(is_measure, measure_position).otherwise(plain).cast("int")
+    suffix = F.when(is_measure & (first_hit > 0), F.element_at("year_suffixes", first_hit.cast("int")))
+    resolved = wanted.withColumn("header_position", position).withColumn("suffix", suffix)
     return resolved.select(
         "file_id",
         "release_label",
         "category",
         "field",
         "canonical_name",
-        F.col("best.header_position").alias("header_position"),
-        F.col("best.header").alias("header"),
-        F.col("best.suffix").alias("suffix"),
+        "header_position",
+        F.element_at(header_names(F.col("header_line")), F.col("header_position")).alias("header"),
+        "suffix",
         "kind",
         "year_suffixes",
     )
