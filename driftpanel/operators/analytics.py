@@ -2,9 +2,9 @@
 
 Scale notes:
 
-* Ranks never sort a whole release in one task. Rows are first reduced to their distinct
-  values with counts (a map-side combined aggregate), ranks come from a running sum over
-  those distinct values, and rows get their rank back through an equi-join on the value.
+* Ranks never sort a whole release's rows in one task. Rows are first reduced to their
+  distinct values with counts (a map-side combined aggregate), ranks come from a running sum
+  over those distinct values, and rows get their rank back through a left join on the value.
   A value shared by many rows is one row in the rank table.
 * Per-county history first aggregates to one row per county and release, so a county with
   many repeated rows cannot overload the window that finds its previous release.
@@ -32,27 +32,36 @@ def exact_difference(a: Column, b: Column) -> Column:
     return (a.cast("decimal(37,9)") - b.cast("decimal(37,9)")).cast(MEASURE_TYPE)
 
 
-def competition_rank(rows: DataFrame, by: Sequence[str], value: str, ascending: bool = True, name: str = "rank") -> DataFrame:
-    """Adds ``name``: 1 + the number of rows in the same ``by`` group with a strictly better value.
+def rank_table(rows: DataFrame, by: Sequence[str], value: str, ascending: bool = True, name: str = "rank") -> DataFrame:
+    """One row per group and distinct non-NULL value with its competition rank.
 
-    Ties share a rank and the next rank skips; a NULL value gets a NULL rank.
+    The rank is 1 plus the number of rows in the group with a strictly better value, so
+    ties share a rank and the next rank skips. Rows are reduced to (group, value, count)
+    first, so the running sum only sees distinct values.
     """
-    valued = rows.where(F.col(value).isNotNull())
-    counts = valued.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
     order = F.col(value).asc() if ascending else F.col(value).desc()
     before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
+    return counts.select(
         *[F.col(c).alias(f"_r_{c}") for c in by],
         F.col(value).alias("_r_value"),
         (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("int").alias(name),
     )
+
+
+def competition_rank(rows: DataFrame, by: Sequence[str], value: str, ascending: bool = True, name: str = "rank", ranks_of: DataFrame | None = None) -> DataFrame:
+    """Adds ``name``, the competition rank of ``value`` within ``by`` (NULL for a NULL value).
+
+    Ranks are computed over ``ranks_of`` (default: ``rows``) and attached with a left join on
+    the group and value; the rank table is small, and a hot value on the row side is split by
+    adaptive execution.
+    """
+    ranks = rank_table(rows if ranks_of is None else ranks_of, by, value, ascending, name)
     cond = reduce(
         lambda a, b: a & b,
-        [valued[c].eqNullSafe(ranks[f"_r_{c}"]) for c in by] + [valued[value] == ranks["_r_value"]],
+        [rows[c].eqNullSafe(ranks[f"_r_{c}"]) for c in by] + [rows[value] == ranks["_r_value"]],
     )
-    ranked = valued.join(ranks, cond, "inner").drop(*[f"_r_{c}" for c in by], "_r_value")
-    unranked = rows.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("int"))
-    return ranked.unionByName(unranked)
+    return rows.join(ranks, cond, "left").drop(*[f"_r_{c}" for c in by], "_r_value")
 
 
 # ---- county ranks and history ----
@@ -60,8 +69,8 @@ def competition_rank(rows: DataFrame, by: Sequence[str], value: str, ascending:
 
 def county_comparison(fact: DataFrame) -> DataFrame:
     ranked = competition_rank(fact, [RELEASE], RATE, True, "rate_rank")
-    ranked = competition_rank(ranked, [RELEASE], UNINSURED, False, "uninsured_rank")
-    ranked = competition_rank(ranked, [RELEASE], POVERTY, False, "poverty_rank")
+    ranked = competition_rank(ranked, [RELEASE], UNINSURED, False, "uninsured_rank", ranks_of=fact)
+    ranked = competition_rank(ranked, [RELEASE], POVERTY, False, "poverty_rank", ranks_of=fact)
     return ranked.select(KEY, "county_name", RELEASE, RATE, UNINSURED, POVERTY, "rate_rank", "uninsured_rank", "poverty_rank")
 
 
@@ -132,7 +141,7 @@ def growth_leaders(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def rank_shift(fact: DataFrame, usable: Sequence[str]) -> DataFrame:
     """Rank moves between consecutive usable releases (labels in text order)."""
-    ranked = competition_rank(fact.where(F.col(KEY).isNotNull()), [RELEASE], RATE, True, "rate_rank")
+    ranked = competition_rank(fact, [RELEASE], RATE, True, "rate_rank").where(F.col(KEY).isNotNull())
     per = ranked.where(F.col("rate_rank").isNotNull()).groupBy(KEY, RELEASE).agg(
         F.count(F.lit(1)).alias("_ranked"), F.max("rate_rank").alias("_rank")
     ).where(F.col("_ranked") == 1)

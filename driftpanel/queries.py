@@ -8,7 +8,7 @@ read back. The others return lazy DataFrames over the inputs.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ from driftpanel.operators.panel import padded_lookup_join as lookup_join
 from driftpanel.operators.panel import per_capita_rates, staging_panel as stack_panel
 from driftpanel.plans import catalog, refresh
 from driftpanel.plans.catalog import Destination
+from driftpanel.session import new_run_folder
 from driftpanel.sources.header import RESOLUTION_COLUMNS, header_drift, warn_unresolved
 from driftpanel.sources.manifest import MANIFEST_COLUMNS, warn_skipped
 from driftpanel.sources.tables import Inputs, read_inputs
@@ -40,6 +41,7 @@ class Layers:
 
     inputs: Inputs
     extracts: Extracts
+    _fact: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def of(cls, inputs: Inputs) -> "Layers":
@@ -59,7 +61,18 @@ class Layers:
 
     @property
     def fact(self) -> DataFrame:
-        return fact_rows(self.panel, self.inputs.area_codes)
+        """The access fact, written once to the shared folder and read back.
+
+        Reports over the fact read it several times (rank tables, joins back to rows), so
+        they share one stored copy instead of each rebuilding it from the extracts.
+        """
+        if self._fact is None:
+            spark = self.inputs.release_files.sparkSession
+            path = new_run_folder(spark, "fact")
+            built = fact_rows(self.panel, self.inputs.area_codes)
+            built.write.parquet(path)
+            self._fact = spark.read.schema(built.schema).parquet(path)
+        return self._fact
 
     @property
     def lookup(self) -> DataFrame:
