@@ -131,9 +131,15 @@ def load_release_table(spark: SparkSession, dest: Destination, label: str) -> st
     """Replace one release's catalog table with that release's rows of the raw folder."""
     name = dest.release_table_name(label)
     read_release_partitions(spark, dest, label).write.mode("overwrite").saveAsTable(dest.table(name))
+    refresh_entry(spark, dest.table(name))
     return name
 
 
+def refresh_entry(spark: SparkSession, qualified: str) -> None:
+    """Drop cached file listings of a rewritten table in this session."""
+    spark.catalog.refreshTable(qualified.replace("`", ""))
+
+
 def table_sizes(spark: SparkSession, dest: Destination, names: list[str]) -> DataFrame:
     """One row per named table: its row count and column count."""
     frames = [
@@ -162,6 +168,7 @@ def release_tables(spark: SparkSession, dest: Destination) -> list[str]:
 
 def load_gazetteer(spark: SparkSession, dest: Destination, area_codes: DataFrame) -> None:
     area_codes.write.mode("overwrite").saveAsTable(dest.gazetteer_table)
+    refresh_entry(spark, dest.gazetteer_table)
 
 
 # ---- views ----
@@ -241,6 +248,7 @@ def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str]
         if releases is not None:
             fact = fact.where(F.col(RELEASE).isin(releases))
         _clustered(fact).write.mode("overwrite").partitionBy(RELEASE).saveAsTable(dest.fact_table)
+        refresh_entry(spark, dest.fact_table)
         return
     for label in releases:
         staged = f"_fact_{uuid.uuid4().hex[:12]}"
@@ -252,6 +260,7 @@ def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str]
             )
         finally:
             spark.catalog.dropTempView(staged)
+    refresh_entry(spark, dest.fact_table)
 
 
 def read_fact_table(spark: SparkSession, dest: Destination) -> DataFrame:

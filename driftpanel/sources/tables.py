@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 INPUT_TABLES = ("release_files", "extract_lines", "measure_map", "area_codes")
 
+# Schema of the delivery manifest, declared so that it can be read as a stream.
+MANIFEST_SCHEMA = (
+    "file_id bigint, release_label string, category string, file_path string, "
+    "year_suffixes array<string>, header_line string, encoding string, delivered_at timestamp"
+)
+
 
 @dataclass(frozen=True)
 class Inputs:
