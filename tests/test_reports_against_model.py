@@ -488,3 +488,149 @@ def analytics_measures():
     from driftpanel.contract import STAGING_MEASURES
 
     return STAGING_MEASURES
+
+
+def test_wide_csv_scan_and_geography(case):
+    layers, model, _ = case
+    man = {m["file_id"]: m for m in brute.manifest(model) if m["status"] == "ok"}
+    measures = brute.measures_of(model)
+    want = []
+    for line in model["extract_lines"]:
+        m = man.get(line["file_id"])
+        if m is None:
+            continue
+        fields, _ = brute.split_fields(line["line"])
+        for field, (pos, _, _, _) in brute.resolve(m, measures).items():
+            if pos is not None:
+                cell = brute.unquote(fields[pos - 1]) if pos <= len(fields) else None
+                want.append(dict(file_id=line["file_id"], line_id=line["line_id"], field=field, cell=cell))
+    df = layers.extracts.csv_cells()
+    assert spark_bag(df) == bag_rows(want, df.columns)
+
+    geo = [dict(l, **{KEY: l[KEY]}) for l in brute.parsed(model) if l["category"] == "hp"]
+    df = layers.extracts.geography()
+    assert spark_bag(df) == bag_rows(geo, df.columns)
+
+
+def test_measure_completeness(case):
+    layers, model, _ = case
+    from driftpanel.contract import STAGING_MEASURES
+
+    raw = brute.raw_rows(model)
+    man = brute.manifest(model)
+    measures = brute.measures_of(model)
+    resolved = set()
+    for m in man:
+        if m["status"] == "ok":
+            for base, (pos, _, _, canonical) in brute.resolve(m, measures).items():
+                if pos is not None:
+                    resolved.add((m["release_label"], canonical))
+    want = []
+    for rel in usable_releases(model):
+        rows = [r for r in raw if r["release_year"] == rel]
+        for c in STAGING_MEASURES:
+            filled = sum(1 for r in rows if r.get(c) is not None)
+            want.append(dict(release_year=rel, canonical_name=c, panel_rows=len(rows), filled=filled,
+                             null_share=(len(rows) - filled) / len(rows) if rows else None, resolved=(rel, c) in resolved))
+    df = quality.measure_completeness(layers.panel, layers.extracts.resolution)
+    assert spark_bag(df) == bag_rows(want, df.columns)
+
+
+def pearson(xs, ys):
+    n = len(xs)
+    if n < 2:
+        return None
+    mx, my = sum(xs) / n, sum(ys) / n
+    vx = sum((x - mx) ** 2 for x in xs)
+    vy = sum((y - my) ** 2 for y in ys)
+    if vx == 0 or vy == 0:
+        return None
+    return sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / math.sqrt(vx * vy)
+
+
+def test_supply_need_correlation(case):
+    from driftpanel.operators.stats import supply_need_correlation
+
+    layers, _, fact = case
+    got = {(r.release_year, r.indicator): (r.n, r.correlation) for r in supply_need_correlation(layers.fact).collect()}
+    for (rel, ind), (n, corr) in got.items():
+        pairs = []
+        for f in fact:
+            if f["release_year"] != rel or f["population"] is None or f["population"] <= 0 or f[RATE] is None:
+                continue
+            x = float(f["population_65plus"]) / float(f["population"]) if ind == "senior_share" and f["population_65plus"] is not None else (
+                None if ind == "senior_share" or f[ind] is None else float(f[ind]))
+            if x is not None:
+                pairs.append((float(f[RATE]), x))
+        assert n == len(pairs)
+        want = pearson([p[1] for p in pairs], [p[0] for p in pairs])
+        assert (corr is None and want is None) or abs(corr - want) < 1e-9
+
+
+def test_supply_need_regression(case):
+    import numpy as np
+
+    from driftpanel.operators.stats import supply_need_regression
+
+    layers, _, fact = case
+    got = supply_need_regression(layers.fact).collect()
+    by_release = defaultdict(list)
+    for r in got:
+        by_release[r.release_year].append(r)
+    for rel, rows in by_release.items():
+        assert abs(sum(r.residual for r in rows)) < 1e-6 * len(rows)
+        data = [
+            f for f in fact
+            if f["release_year"] == rel and f["population"] is not None and f["population"] > 0 and f[RATE] is not None
+            and all(f[c] is not None for c in ("pct_below_poverty", "pct_uninsured_under65", "unemployment_rate", "population_65plus"))
+        ]
+        x = np.array([[1.0, float(f["pct_below_poverty"]), float(f["pct_uninsured_under65"]), float(f["unemployment_rate"]),
+                       float(f["population_65plus"]) / float(f["population"])] for f in data])
+        y = np.array([float(f[RATE]) for f in data])
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        assert sorted(round(v, 6) for v in x @ beta) == sorted(round(r.expected_rate, 6) for r in rows)
+
+
+def test_approximate_reports_stay_in_bounds(case):
+    layers, _, fact = case
+    groups = defaultdict(list)
+    for f in fact:
+        if f[RATE] is not None and f["state_fips_code"] is not None:
+            groups[(f["state_fips_code"], f["release_year"])].append(f[RATE])
+    got = analytics.approx_rate_quantiles(layers.fact).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.state_fips_code, r.release_year)]
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert v in values
+            assert sum(1 for x in values if x < v) <= math.ceil((q + 0.01) * n)
+            assert sum(1 for x in values if x <= v) >= math.floor((q - 0.01) * n)
+
+    exact = defaultdict(set)
+    rows = Counter()
+    for f in fact:
+        if f[KEY] is not None:
+            exact[(f["state_fips_code"], f["release_year"])].add(f[KEY])
+            rows[(f["state_fips_code"], f["release_year"])] += 1
+    for r in analytics.approx_distinct_counties(layers.fact).collect():
+        k = (r.state_fips_code, r.release_year)
+        assert abs(r.approx_counties - len(exact[k])) <= 0.05 * len(exact[k])
+        assert r.fact_rows == rows[k]
+
+
+def test_need_profiles_and_shortage_flags(case):
+    from driftpanel.operators.stats import need_profile_clusters, shortage_area_flags
+
+    layers, _, fact = case
+    profiles = need_profile_clusters(layers.fact).collect()
+    assert profiles and all(0 <= r.need_profile < 5 for r in profiles)
+    flags = {(r.fips_st_cnty, r.release_year, r.county_name): r for r in shortage_area_flags(layers.fact).collect()}
+    for f in fact:
+        r = flags[(f[KEY], f["release_year"], f["county_name"])]
+        physicians = (f["primary_care_mds"] or 0) + (f["primary_care_dos"] or 0)
+        if f["population"] is None or f["population"] <= 0:
+            assert r.shortage_area is None
+        elif physicians == 0 or f["population"] / physicians >= 3500:
+            assert r.designation == "geographic"
