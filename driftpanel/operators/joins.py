@@ -1,8 +1,9 @@
 """Pairing extract lines into release rows, and labelling panel rows from the gazetteer.
 
-Category pairing is a full outer join on (release, county code) in manifest order hp, hf, pop.
-Lines whose key is NULL match nothing: they are kept out of the joins, so they never pile up
-in the single shuffle partition that NULL keys hash to, and are added back as rows of their own.
+Category pairing is a full outer join on (release, county code) of the hp, hf and pop lines.
+Lines whose key is NULL match nothing: they are kept out of the category joins, so they never
+pile up in the single shuffle partition that NULL keys hash to, and are added back as rows of
+their own (read from the narrow line table, without repeating any join).
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ def _typed(name: str, columns: list[str]) -> F.Column:
 def pair_categories(narrow: DataFrame, measures: dict[str, list[str]]) -> DataFrame:
     """Full outer join of each release's hp, hf and pop lines on the county code.
 
+    Every combination of one line per category holding the key, with NULL for a category
+    without it.
+
     A key on 2 hp lines and 3 pop lines gives 6 rows; nothing is deduplicated. Output: the
     release, the key, ``<category>_line_id`` for each category, the geography of the hp line
     and each category's measures.
@@ -49,7 +53,12 @@ def pair_categories(narrow: DataFrame, measures: dict[str, list[str]]) -> DataFr
             )
         )
     keyed = [f.where(F.col(KEY).isNotNull()) for f in frames]
-    joined = reduce(lambda left, right: left.join(right, PAIR_KEYS, "full"), keyed)
+    # The full outer join of the three categories, as left joins of each category onto the
+    # set of keys found in any of them: the key set stays hash-partitioned on (release, key)
+    # through all three joins, so only category lines and the small key set are shuffled,
+    # never a wide intermediate join result.
+    keys = reduce(lambda a, b: a.unionByName(b), [f.select(*PAIR_KEYS) for f in keyed]).distinct()
+    joined = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), keyed, keys)
     unkeyed = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), [f.where(F.col(KEY).isNull()) for f in frames]
     )
@@ -89,12 +98,12 @@ def attach_counties(panel: DataFrame, lookup: DataFrame) -> DataFrame:
 
     A row matching k county rows gives k rows; an unmatched or NULL-key row keeps NULL name and
     state. The join strategy is Spark's: the lookup is broadcast when its measured size allows,
-    otherwise both sides shuffle on the code (and adaptive execution splits a hot code).
+    otherwise both sides shuffle on the code and adaptive execution splits a hot code. A NULL
+    key joins on a hash of its row instead, so NULL-key rows spread over all partitions rather
+    than hashing to one; the residual ``key IS NOT NULL`` keeps them from ever matching.
     """
     names = lookup.select(F.col(KEY).alias("_code"), "county_name", "state_fips_code")
-    keyed = panel.where(F.col(KEY).isNotNull())
-    matched = keyed.join(names, pad_code(keyed[KEY]) == names["_code"], "left").drop("_code")
-    unkeyed = panel.where(F.col(KEY).isNull()).select(
-        "*", F.lit(None).cast("string").alias("county_name"), F.lit(None).cast("string").alias("state_fips_code")
-    )
-    return matched.unionByName(unkeyed)
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[panel[c] for c in panel.columns]).cast("string"))
+    code = F.coalesce(pad_code(panel[KEY]), spread)
+    joined = panel.join(names, (code == names["_code"]) & panel[KEY].isNotNull(), "left")
+    return joined.drop("_code")
