@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from driftpanel.contract import KEY, MEASURE_TYPE, RATE, RELEASE, TOTAL, release_suffix
 from driftpanel.functions.rates import per_capita_rate
+from driftpanel.sql import over_layers
 
 UNINSURED = "pct_uninsured_under65"
 POVERTY = "pct_below_poverty"
@@ -362,3 +363,19 @@ def fact_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     kind = F.when(F.col("_n") > F.col("_o"), "added").otherwise("removed")
     copies = F.abs(F.col("_n") - F.col("_o")).cast("bigint")
     return changed.select(kind.alias("change_kind"), copies.alias("copies"), *columns)
+
+
+COUNTY_COMPARISON_SQL = over_layers(
+    """SELECT fips_st_cnty, county_name, release_year, primary_care_providers_per_10k, pct_uninsured_under65, pct_below_poverty,
+       CASE WHEN primary_care_providers_per_10k IS NOT NULL THEN CAST(rank() OVER (
+           PARTITION BY release_year, primary_care_providers_per_10k IS NULL ORDER BY primary_care_providers_per_10k) AS INTEGER) END AS rate_rank,
+       CASE WHEN pct_uninsured_under65 IS NOT NULL THEN CAST(rank() OVER (
+           PARTITION BY release_year, pct_uninsured_under65 IS NULL ORDER BY pct_uninsured_under65 DESC) AS INTEGER) END AS uninsured_rank,
+       CASE WHEN pct_below_poverty IS NOT NULL THEN CAST(rank() OVER (
+           PARTITION BY release_year, pct_below_poverty IS NULL ORDER BY pct_below_poverty DESC) AS INTEGER) END AS poverty_rank
+    FROM fact"""
+)
+UNMATCHED_COUNTIES_SQL = over_layers(
+    "SELECT release_year, fips_st_cnty, count(*) AS fact_rows FROM fact "
+    "WHERE county_name IS NULL AND state_fips_code IS NULL GROUP BY release_year, fips_st_cnty"
+)

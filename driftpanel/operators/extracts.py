@@ -26,6 +26,7 @@ from driftpanel.session import new_run_folder
 from driftpanel.sources.header import file_layouts, resolve_headers, warn_unresolved
 from driftpanel.sources.manifest import manifest, usable_files, usable_releases, warn_skipped
 from driftpanel.sources.tables import Inputs
+from driftpanel.sql import over_layers
 
 
 def measure_categories(measure_map: DataFrame) -> dict[str, list[str]]:
@@ -165,3 +166,12 @@ class Extracts:
             lines.write.partitionBy("category").parquet(path)
             self._narrow = spark.read.schema(lines.schema).parquet(path)
         return self._narrow
+
+
+WIDE_CSV_SCAN_SQL = over_layers("SELECT file_id, line_id, field, cell FROM cells")
+KEY_NORMALIZATION_SQL = over_layers("SELECT file_id, line_id, raw_key, fips_st_cnty FROM all_lines")
+MEASURE_COERCION_SQL = over_layers("SELECT file_id, line_id, canonical_name, value FROM measure_cells")
+COUNTY_GEOGRAPHY_SQL = over_layers(
+    "SELECT file_id, line_id, release_label, fips_st_cnty, st_name, st_name_abbrev, cnty_name, fips_st, fips_cnty "
+    "FROM all_lines WHERE category = 'hp'"
+)

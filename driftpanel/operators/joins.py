@@ -24,6 +24,7 @@ from driftpanel.contract import (
     column_type,
 )
 from driftpanel.functions.text import pad_code
+from driftpanel.sql import over_layers
 
 PAIR_KEYS = ["release_label", KEY]
 
@@ -107,3 +108,11 @@ def attach_counties(panel: DataFrame, lookup: DataFrame) -> DataFrame:
     code = F.coalesce(pad_code(panel[KEY]), spread)
     joined = panel.join(names, (code == names["_code"]) & panel[KEY].isNotNull(), "left")
     return joined.drop("_code")
+
+
+CATEGORY_OUTER_JOIN_SQL = over_layers("SELECT release_label, fips_st_cnty, hp_line_id, hf_line_id, pop_line_id FROM paired")
+RAW_RELEASE_SQL = over_layers("SELECT * FROM raw_release")
+COUNTY_LOOKUP_SQL = (
+    "SELECT county_fips_code AS fips_st_cnty, area_name AS county_name, state_fips_code "
+    "FROM area_codes WHERE summary_level = '050'"
+)

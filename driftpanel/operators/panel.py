@@ -20,6 +20,7 @@ from driftpanel.contract import (
 )
 from driftpanel.functions.rates import null_safe_total, per_capita_rate
 from driftpanel.operators.joins import attach_counties, county_lookup
+from driftpanel.sql import over_layers
 
 
 def conform(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -60,3 +61,18 @@ def padded_lookup_join(panel: DataFrame, area_codes: DataFrame) -> DataFrame:
 def access_fact(panel: DataFrame, area_codes: DataFrame) -> DataFrame:
     """The 24-column fact: one row per panel row and matching county row."""
     return with_rates(attach_counties(panel, county_lookup(area_codes))).select(*FACT_COLUMNS)
+
+
+STAGING_PANEL_SQL = over_layers(f"SELECT {', '.join(STAGING_COLUMNS)} FROM raw_release")
+PER_CAPITA_RATE_SQL = over_layers(
+    "SELECT fips_st_cnty, release_year, total_primary_care_providers, population, primary_care_providers_per_10k FROM rated"
+)
+PADDED_LOOKUP_JOIN_SQL = over_layers("SELECT fips_st_cnty, release_year, county_name, state_fips_code FROM fact")
+ACCESS_FACT_SQL = over_layers("SELECT * FROM fact")
+NEWEST_RELEASE_FACT_SQL = over_layers(
+    "SELECT * FROM fact WHERE release_year = (SELECT max(release_label) FROM manifest_usable WHERE release_usable)"
+)
+RELEASE_TABLE_SIZES_SQL = over_layers(
+    "SELECT 'raw_' || replace(release_year, '-', '_') AS table_name, count(*) AS row_count, 25 AS column_count "
+    "FROM raw_release GROUP BY release_year"
+)

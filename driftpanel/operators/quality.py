@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from driftpanel.contract import CATEGORIES, KEY, RELEASE, STAGING_MEASURES
 from driftpanel.functions.text import normalize_key, pad_code, quote_count
 from driftpanel.operators.extracts import Extracts, cell
+from driftpanel.sql import over_layers
 
 
 def _file_labels(extracts: Extracts) -> DataFrame:
@@ -186,3 +187,13 @@ def panel_unpivot(panel: DataFrame) -> DataFrame:
     long = panel.unpivot([KEY, RELEASE], list(STAGING_MEASURES), "canonical_name", "value")
     return long.where(F.col("value").isNotNull())
 
+
+LOOKUP_DUPLICATES_SQL = (
+    "SELECT county_fips_code AS fips_st_cnty, count(*) AS county_rows, count(DISTINCT area_name) AS distinct_names, "
+    "coalesce(list_sort(list(DISTINCT area_name) FILTER (WHERE area_name IS NOT NULL)), []) AS names "
+    "FROM area_codes WHERE summary_level = '050' GROUP BY county_fips_code HAVING count(*) >= 2"
+)
+PANEL_UNPIVOT_SQL = over_layers(
+    "SELECT * FROM (UNPIVOT (SELECT fips_st_cnty, release_year, " + ", ".join(STAGING_MEASURES) + " FROM raw_release) "
+    "ON " + ", ".join(STAGING_MEASURES) + " INTO NAME canonical_name VALUE value) WHERE value IS NOT NULL"
+)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from driftpanel.contract import CATEGORIES, GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
 from driftpanel.sources.manifest import header_names
+from driftpanel.sql import over_layers
 
 log = logging.getLogger("driftpanel")
 
@@ -188,3 +189,8 @@ def header_drift(usable: DataFrame, release_files_manifest: DataFrame, measure_m
         status.alias("status"),
         F.when(ok, F.coalesce("candidates", F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>")).alias("candidates"),
     )
+
+
+SUFFIX_RESOLUTION_SQL = over_layers(
+    "SELECT file_id, release_label, category, field, canonical_name, header_position, header, suffix FROM resolution"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftpanel.contract import KEY
+from driftpanel.sql import over_layers
 
 log = logging.getLogger("driftpanel")
 
@@ -100,3 +101,8 @@ def warn_skipped(manifest_df: DataFrame) -> list[tuple[str, str, str]]:
         log.warning("skipping release %s: no usable extract", r.release_label)
         skipped.append((r.release_label, None, "release"))
     return skipped
+
+
+MANIFEST_SCAN_SQL = over_layers(
+    "SELECT release_label, category, file_id, status, header_width, line_count, year_suffixes, release_usable FROM manifest_usable"
+)

@@ -1,0 +1,80 @@
+"""Spark jobs agree with their DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from driftpanel import queries
+from driftpanel.operators import analytics, extracts, joins, panel, quality
+from driftpanel.sources import header, manifest
+from driftpanel.sources.tables import INPUT_TABLES
+
+RAW = joins.RAW_RELEASE_SQL
+FACT = panel.ACCESS_FACT_SQL
+
+CASES = {
+    "manifest_scan": manifest.MANIFEST_SCAN_SQL,
+    "suffix_resolution": header.SUFFIX_RESOLUTION_SQL,
+    "wide_csv_scan": extracts.WIDE_CSV_SCAN_SQL,
+    "key_normalization": extracts.KEY_NORMALIZATION_SQL,
+    "measure_coercion": extracts.MEASURE_COERCION_SQL,
+    "county_geography": extracts.COUNTY_GEOGRAPHY_SQL,
+    "category_outer_join": joins.CATEGORY_OUTER_JOIN_SQL,
+    "county_lookup": joins.COUNTY_LOOKUP_SQL,
+    "build_release": RAW,
+    "release_parquet_sink": RAW,
+    "publish_release": RAW,
+    "streaming_extract_ingest": RAW,
+    "release_table_load": panel.RELEASE_TABLE_SIZES_SQL,
+    "staging_panel": panel.STAGING_PANEL_SQL,
+    "per_capita_rate": panel.PER_CAPITA_RATE_SQL,
+    "padded_lookup_join": panel.PADDED_LOOKUP_JOIN_SQL,
+    "access_fact": FACT,
+    "view_sink": FACT,
+    "clustered_table_sink": FACT,
+    "full_refresh": FACT,
+    "refresh_restart": FACT,
+    "late_correction_refresh": FACT,
+    "streaming_fact_refresh": FACT,
+    "single_release_rebuild": panel.NEWEST_RELEASE_FACT_SQL,
+    "county_comparison": analytics.COUNTY_COMPARISON_SQL,
+    "unmatched_counties": analytics.UNMATCHED_COUNTIES_SQL,
+    "lookup_duplicates": quality.LOOKUP_DUPLICATES_SQL,
+    "panel_unpivot": quality.PANEL_UNPIVOT_SQL,
+}
+
+
+def norm(v):
+    if isinstance(v, Decimal):
+        return v.normalize() if v != 0 else Decimal(0)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+def duck_rows(folder, sql):
+    con = duckdb.connect()
+    for t in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, odd_dir, name):
+    cols, rows = duck_rows(odd_dir, CASES[name])
+    df = getattr(queries, name)(spark, odd_dir)
+    assert df.columns == cols
+    got = Counter(tuple(norm(v) for v in r) for r in df.collect())
+    assert got == Counter(tuple(norm(v) for v in r) for r in rows)
+
+
+def test_fact_matches_reference_sql_on_the_sample(spark, sample_dir):
+    cols, rows = duck_rows(sample_dir, FACT)
+    df = queries.access_fact(spark, sample_dir)
+    assert Counter(tuple(norm(v) for v in r) for r in df.collect()) == Counter(tuple(norm(v) for v in r) for r in rows)
