@@ -379,3 +379,38 @@ UNMATCHED_COUNTIES_SQL = over_layers(
     "SELECT release_year, fips_st_cnty, count(*) AS fact_rows FROM fact "
     "WHERE county_name IS NULL AND state_fips_code IS NULL GROUP BY release_year, fips_st_cnty"
 )
+
+
+def provider_gap_to_target(fact: DataFrame, target_rate: float | None = None) -> DataFrame:
+    """Primary-care providers each county would need to reach a target rate per 10,000 people.
+
+    The target defaults to the release's pooled national rate (total providers over total
+    population of rows with a positive population). ``providers_needed`` is the smallest whole
+    number of extra providers that lifts the county to the target, 0 when it is already there;
+    NULL without a positive population.
+    """
+    positive = F.col("population") > 0
+    if target_rate is None:
+        national = fact.groupBy(RELEASE).agg(
+            per_capita_rate(
+                "(SUM(CASE WHEN population > 0 THEN total_primary_care_providers END))",
+                "(SUM(CASE WHEN population > 0 THEN population END))",
+            ).alias("target_rate")
+        )
+        # One row per release.
+        rows = fact.join(F.broadcast(national), RELEASE)
+    else:
+        rows = fact.withColumn("target_rate", F.lit(target_rate).cast("decimal(19,2)"))
+    wanted = F.ceil(F.col("target_rate").cast("decimal(21,2)") * F.col("population").cast("decimal(38,9)") / F.lit(10000))
+    needed = F.greatest(wanted - F.ceil(F.col(TOTAL)), F.lit(0))
+    return rows.select(
+        KEY,
+        "county_name",
+        "state_fips_code",
+        RELEASE,
+        "population",
+        TOTAL,
+        RATE,
+        "target_rate",
+        F.when(positive & F.col("target_rate").isNotNull(), needed.cast("bigint")).alias("providers_needed"),
+    )

@@ -374,6 +374,10 @@ def approx_distinct_counties(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_counties(_fact(spark, folder))
 
 
+def provider_gap_to_target(spark: SparkSession, folder: str, target_rate: float | None = None) -> DataFrame:
+    return analytics.provider_gap_to_target(_fact(spark, folder), target_rate)
+
+
 def supply_need_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return stats.supply_need_correlation(_fact(spark, folder))
 

@@ -634,3 +634,23 @@ def test_need_profiles_and_shortage_flags(case):
             assert r.shortage_area is None
         elif physicians == 0 or f["population"] / physicians >= 3500:
             assert r.designation == "geographic"
+
+
+def test_provider_gap_to_target(case):
+    import math as _m
+
+    layers, _, fact = case
+    by_release = defaultdict(list)
+    for f in fact:
+        by_release[f["release_year"]].append(f)
+    targets = {r: pooled(rows, "total_primary_care_providers") for r, rows in by_release.items()}
+    got = analytics.provider_gap_to_target(layers.fact).collect()
+    assert len(got) == len(fact)
+    for r in got:
+        t = targets[r.release_year]
+        assert r.target_rate == t
+        if r.population is None or r.population <= 0 or t is None:
+            assert r.providers_needed is None
+        else:
+            need = max(0, _m.ceil(t * r.population / 10000) - _m.ceil(r.total_primary_care_providers))
+            assert r.providers_needed == need
