@@ -3,9 +3,10 @@
 Scale notes:
 
 * Ranks never sort a whole release's rows in one task. Rows are first reduced to their
-  distinct values with counts (a map-side combined aggregate), ranks come from a running sum
-  over those distinct values, and rows get their rank back through a left join on the value.
-  A value shared by many rows is one row in the rank table.
+  distinct values with counts (a map-side combined aggregate); the distinct values are cut
+  into ranges at approximate quantiles, running counts are taken per range in parallel and
+  offset by a small running sum over range totals; rows get their rank back through a left
+  join on the value. A value shared by many rows is one row in the rank table.
 * Per-county history first aggregates to one row per county and release, so a county with
   many repeated rows cannot overload the window that finds its previous release.
 * State and release groupings aggregate with partial (map-side) aggregation; the small
@@ -33,20 +34,40 @@ def exact_difference(a: Column, b: Column) -> Column:
     return (a.cast("decimal(37,9)") - b.cast("decimal(37,9)")).cast(MEASURE_TYPE)
 
 
+RANK_BUCKETS = 256
+
+
 def rank_table(rows: DataFrame, by: Sequence[str], value: str, ascending: bool = True, name: str = "rank") -> DataFrame:
     """One row per group and distinct non-NULL value with its competition rank.
 
-    The rank is 1 plus the number of rows in the group with a strictly better value, so
-    ties share a rank and the next rank skips. Rows are reduced to (group, value, count)
-    first, so the running sum only sees distinct values.
+    The rank is 1 plus the number of rows in the group with a strictly better value, so ties
+    share a rank and the next rank skips. Rows are first reduced to (group, value, count).
+    Each group's distinct values are then cut into up to ``RANK_BUCKETS`` ranges at
+    approximate quantiles, so running counts are taken inside each range in parallel and a
+    small per-group running sum over range totals puts them together: no task ever holds all
+    distinct values of a group.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    steps = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
+    edges = counts.groupBy(*by).agg(F.percentile_approx(value, steps, 10 * RANK_BUCKETS).alias("_edges"))
+    # One row of range edges per group.
+    cond = reduce(lambda a, b: a & b, [counts[c].eqNullSafe(edges[c]) for c in by]) if by else F.lit(True)
+    edged = counts.join(F.broadcast(edges), cond).drop(*[edges[c] for c in by])
+    below = F.size(F.filter("_edges", lambda e: e < F.col(value)))
+    bucket = below if ascending else F.lit(RANK_BUCKETS) - below
+    bucketed = edged.select(*by, value, "_rows", bucket.alias("_bucket"))
     order = F.col(value).asc() if ascending else F.col(value).desc()
-    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
+    within = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("_rows").alias("_bucket_rows"))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per group and range: at most RANK_BUCKETS rows per group.
+    ranked = local.join(F.broadcast(offsets), [*by, "_bucket"])
+    return ranked.select(
         *[F.col(c).alias(f"_r_{c}") for c in by],
         F.col(value).alias("_r_value"),
-        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("int").alias(name),
+        (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name),
     )
 
 

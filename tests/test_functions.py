@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
@@ -86,3 +87,17 @@ def test_nine_place_rounding_is_half_away_from_zero():
     with localcontext() as ctx:
         ctx.prec = 50
         assert (Decimal(2) / Decimal(4111)).quantize(Decimal("1e-9"), ROUND_HALF_UP) == Decimal("0.000486500")
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 2000))), min_size=1, max_size=1500), st.booleans())
+def test_competition_rank_across_value_ranges(spark, rows, ascending):
+    from driftpanel.operators.analytics import competition_rank
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = Counter((r.g, r.v, r.rank) for r in competition_rank(df, ["g"], "v", ascending).collect())
+    want = Counter(
+        (g, v, None if v is None else 1 + sum(1 for h, w in rows if h == g and w is not None and (w < v if ascending else w > v)))
+        for g, v in rows
+    )
+    assert got == want
