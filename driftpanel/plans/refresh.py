@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftpanel.contract import FACT_COLUMNS, RELEASE, release_suffix
+from driftpanel.contract import RELEASE
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import pair_categories, raw_release_rows
 from driftpanel.plans import catalog
@@ -166,19 +166,3 @@ def restarted_refresh(spark: SparkSession, inputs: Inputs, dest: Destination, st
     """A refresh stopped after ``stopped_after`` and started again on the same inputs."""
     refresh(spark, inputs, dest, stop_after=stopped_after)
     return full_refresh(spark, inputs, dest)
-
-
-def release_partition_name(label: str) -> str:
-    return f"{catalog.PARTITION}={release_suffix(label)}"
-
-
-__all__ = [
-    "FACT_COLUMNS",
-    "RefreshResult",
-    "build_releases",
-    "full_refresh",
-    "late_correction_refresh",
-    "refresh",
-    "restarted_refresh",
-    "single_release_rebuild",
-]
