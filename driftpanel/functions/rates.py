@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftpanel.contract import MEASURE_TYPE, RATE_TYPE
+from driftpanel.schema import MEASURE_TYPE, RATE_TYPE
 
 PER = 10000
 

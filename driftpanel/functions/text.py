@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftpanel.contract import KEY_WIDTH, MEASURE_TYPE
+from driftpanel.schema import KEY_WIDTH, MEASURE_TYPE
 
 # A comma and the CSV field after it: runs of plain characters and double-quoted segments (a
 # doubled quote is two adjacent segments), optionally ending in a quote that is never closed.

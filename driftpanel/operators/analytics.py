@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftpanel.contract import KEY, MEASURE_TYPE, RATE, RELEASE, TOTAL, release_suffix
+from driftpanel.schema import KEY, MEASURE_TYPE, RATE, RELEASE, TOTAL, release_suffix
 from driftpanel.functions.rates import per_capita_rate
 from driftpanel.sql import over_layers
 

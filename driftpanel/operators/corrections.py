@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftpanel.contract import KEY
+from driftpanel.schema import KEY
 from driftpanel.functions.text import normalize_key, parse_decimal
 from driftpanel.operators.extracts import Extracts, cell, measure_categories
 from driftpanel.sources.header import file_layouts, resolve_headers

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftpanel.contract import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
+from driftpanel.schema import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
 from driftpanel.functions.text import clean_label, normalize_key, parse_decimal, split_csv_line, unquote
 from driftpanel.session import new_run_folder
 from driftpanel.sources.header import file_layouts, resolve_headers, warn_unresolved

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftpanel.contract import (
+from driftpanel.schema import (
     CATEGORIES,
     COUNTY_LEVEL,
     GEOGRAPHY,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftpanel.contract import CATEGORIES, KEY, RELEASE, STAGING_MEASURES
+from driftpanel.schema import CATEGORIES, KEY, RELEASE, STAGING_MEASURES
 from driftpanel.functions.text import normalize_key, pad_code, quote_count
 from driftpanel.operators.extracts import Extracts, cell
 from driftpanel.sql import over_layers

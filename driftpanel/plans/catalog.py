@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftpanel.contract import (
+from driftpanel.schema import (
     COUNTY_LEVEL,
     FACT_COLUMNS,
     KEY,
@@ -117,7 +117,7 @@ def write_release_partitions(raw_rows: DataFrame, dest: Destination) -> None:
 
 
 def read_release_partitions(spark: SparkSession, dest: Destination, label: str | None = None) -> DataFrame:
-    """Raw rows from the folder in contract column order, optionally for one release."""
+    """Raw rows from the folder in published column order, optionally for one release."""
     frame = spark.read.parquet(dest.raw_path)
     if label is not None:
         frame = frame.where(F.col(PARTITION) == release_suffix(label))
@@ -264,5 +264,5 @@ def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str]
 
 
 def read_fact_table(spark: SparkSession, dest: Destination) -> DataFrame:
-    """The stored fact in contract column order (the partition column moves back to 4th)."""
+    """The stored fact in published column order (the partition column moves back to 4th)."""
     return spark.table(dest.fact_table).select(*FACT_COLUMNS)

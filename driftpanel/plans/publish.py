@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from driftpanel.contract import RAW_COLUMNS, column_type, release_suffix
+from driftpanel.schema import RAW_COLUMNS, column_type, release_suffix
 from driftpanel.plans import catalog
 from driftpanel.plans.catalog import Destination
 

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftpanel.contract import RELEASE
+from driftpanel.schema import RELEASE
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import pair_categories, raw_release_rows
 from driftpanel.plans import catalog

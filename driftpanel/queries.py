@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftpanel.contract import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, KEY, STAGING_COLUMNS
+from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, KEY, STAGING_COLUMNS
 from driftpanel.operators import analytics, quality, stats
 from driftpanel.operators.corrections import correction_diff as diff_deliveries
 from driftpanel.operators.extracts import Extracts

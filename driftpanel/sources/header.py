@@ -21,7 +21,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftpanel.contract import CATEGORIES, GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
+from driftpanel.schema import CATEGORIES, GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY
 from driftpanel.sources.manifest import header_names
 from driftpanel.sql import over_layers
 
@@ -89,7 +89,7 @@ def _last_position(entries: F.Column, name: F.Column) -> F.Column:
 
 def resolve_headers(files: DataFrame, measure_map: DataFrame) -> DataFrame:
     """Resolution rows for the given files (``file_id, release_label, category, year_suffixes,
-    header_line``): the contract columns, NULL position, header and suffix when nothing matches.
+    header_line``): the listed columns, NULL position, header and suffix when nothing matches.
 
     Each file's header is matched as an array inside its own row, so resolution is a single
     projection over one row per file and wanted field, with no shuffle.

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftpanel.contract import KEY
+from driftpanel.schema import KEY
 from driftpanel.sql import over_layers
 
 log = logging.getLogger("driftpanel")
@@ -69,7 +69,7 @@ def file_status(files: DataFrame, extract_lines: DataFrame) -> DataFrame:
 
 
 def manifest(release_files: DataFrame, extract_lines: DataFrame) -> DataFrame:
-    """Manifest rows with the contract columns, plus ``header_line`` and ``delivered_at``."""
+    """Manifest rows with the published columns, plus ``header_line`` and ``delivered_at``."""
     scanned = file_status(latest_deliveries(release_files), extract_lines)
     usable = F.max(F.col("status") == "ok").over(Window.partitionBy("release_label"))
     return scanned.withColumn("release_usable", usable).select(*MANIFEST_COLUMNS, "header_line", "delivered_at")

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: the panel's layers as common table expressions.
+"""SQL for DuckDB: the panel's layers as common table expressions.
 
 ``panel_layers.sql`` restates the rules of every layer (manifest, header binding, line
 splitting, category pairing, panel and fact) over the four input tables. Modules append a

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftpanel.contract import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY, PRIMARY_CARE, RAW_COLUMNS, RELEASE, TOTAL
+from driftpanel.schema import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY, PRIMARY_CARE, RAW_COLUMNS, RELEASE, TOTAL
 from driftpanel.functions.rates import null_safe_total
 from driftpanel.functions.text import clean_label, pad_code, strip_space
 from driftpanel.operators.extracts import Extracts, cell

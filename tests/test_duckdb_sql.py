@@ -1,4 +1,4 @@
-"""Spark jobs agree with their DuckDB reference SQL over the same tables."""
+"""Spark jobs agree with their DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def duck_rows(folder, sql):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, odd_dir, name):
+def test_job_matches_duckdb_sql(spark, odd_dir, name):
     cols, rows = duck_rows(odd_dir, CASES[name])
     df = getattr(queries, name)(spark, odd_dir)
     assert df.columns == cols
@@ -74,7 +74,7 @@ def test_job_matches_reference_sql(spark, odd_dir, name):
     assert got == Counter(tuple(norm(v) for v in r) for r in rows)
 
 
-def test_fact_matches_reference_sql_on_the_sample(spark, sample_dir):
+def test_fact_matches_duckdb_sql_on_the_sample(spark, sample_dir):
     cols, rows = duck_rows(sample_dir, FACT)
     df = queries.access_fact(spark, sample_dir)
     assert Counter(tuple(norm(v) for v in r) for r in df.collect()) == Counter(tuple(norm(v) for v in r) for r in rows)

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from driftpanel.contract import STAGING_MEASURES
+from driftpanel.schema import STAGING_MEASURES
 from driftpanel.queries import Layers
 from driftpanel.sources.tables import Inputs
 

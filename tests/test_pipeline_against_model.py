@@ -9,7 +9,7 @@ import pytest
 
 import brute
 from driftpanel import queries
-from driftpanel.contract import FACT_COLUMNS, RAW_COLUMNS
+from driftpanel.schema import FACT_COLUMNS, RAW_COLUMNS
 
 FOLDERS = ["sample_dir", "odd_dir"]
 

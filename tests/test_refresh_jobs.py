@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from driftpanel.contract import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, RAW_COLUMNS, RELEASE
+from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, RAW_COLUMNS, RELEASE
 from driftpanel.plans import catalog, refresh
 from driftpanel.plans.catalog import Destination
 from driftpanel.plans.publish import publish_releases

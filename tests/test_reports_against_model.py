@@ -485,7 +485,7 @@ def test_row_reconciliation_and_unpivot(case):
 
 
 def analytics_measures():
-    from driftpanel.contract import STAGING_MEASURES
+    from driftpanel.schema import STAGING_MEASURES
 
     return STAGING_MEASURES
 
@@ -514,7 +514,7 @@ def test_wide_csv_scan_and_geography(case):
 
 def test_measure_completeness(case):
     layers, model, _ = case
-    from driftpanel.contract import STAGING_MEASURES
+    from driftpanel.schema import STAGING_MEASURES
 
     raw = brute.raw_rows(model)
     man = brute.manifest(model)

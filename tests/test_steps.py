@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import brute
 from driftpanel import queries, steps
-from driftpanel.contract import RAW_COLUMNS, STAGING_COLUMNS
+from driftpanel.schema import RAW_COLUMNS, STAGING_COLUMNS
 
 
 def bag(df, cols=None):
