@@ -24,6 +24,7 @@ from driftpanel.schema import (
     column_type,
 )
 from driftpanel.functions.text import pad_code
+from driftpanel.session import stage
 from driftpanel.sql import over_layers
 
 PAIR_KEYS = ["release_label", KEY]
@@ -33,37 +34,84 @@ def _typed(name: str, columns: list[str]) -> F.Column:
     return F.col(name) if name in columns else F.lit(None).cast(column_type(name)).alias(name)
 
 
-def pair_categories(narrow: DataFrame, measures: dict[str, list[str]]) -> DataFrame:
+# A county code with at least this many lines in one category of a release is paired through
+# the salted path, spread over this many tasks.
+HOT_KEY_LINES = 50_000
+HOT_KEY_SALTS = 64
+
+
+def pair_categories(
+    narrow: DataFrame,
+    measures: dict[str, list[str]],
+    hot_lines: int = HOT_KEY_LINES,
+    salts: int = HOT_KEY_SALTS,
+) -> DataFrame:
     """Full outer join of each release's hp, hf and pop lines on the county code.
 
     Every combination of one line per category holding the key, with NULL for a category
-    without it.
-
-    A key on 2 hp lines and 3 pop lines gives 6 rows; nothing is deduplicated. Output: the
-    release, the key, ``<category>_line_id`` for each category, the geography of the hp line
-    and each category's measures.
+    without it. A key on 2 hp lines and 3 pop lines gives 6 rows; nothing is deduplicated.
+    Output: the release, the key, ``<category>_line_id`` for each category, the geography of
+    the hp line and each category's measures.
+
+    Most keys take the plain path: left joins of each category onto the set of keys found in
+    any of them, so the key set stays hash-partitioned on (release, key) through all three
+    joins and only narrow category rows are shuffled. Keys with ``hot_lines`` or more lines in
+    some category take a salted path instead, so their product is spread over ``salts``
+    tasks rather than built in one.
     """
-    frames = []
+    frames = {}
     for category in CATEGORIES:
         payload = list(measures.get(category, []))
         if category == GEOGRAPHY_CATEGORY:
             payload += list(GEOGRAPHY)
-        frames.append(
-            narrow.where(F.col("category") == category).select(
-                "release_label", KEY, F.col("line_id").alias(f"{category}_line_id"), *payload
-            )
+        frames[category] = narrow.where(F.col("category") == category).select(
+            "release_label", KEY, F.col("line_id").alias(f"{category}_line_id"), *payload
         )
-    keyed = [f.where(F.col(KEY).isNotNull()) for f in frames]
-    # The full outer join of the three categories, as left joins of each category onto the
-    # set of keys found in any of them: the key set stays hash-partitioned on (release, key)
-    # through all three joins, so only category lines and the small key set are shuffled,
-    # never a wide intermediate join result.
-    keys = reduce(lambda a, b: a.unionByName(b), [f.select(*PAIR_KEYS) for f in keyed]).distinct()
-    joined = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), keyed, keys)
+    keyed = {c: f.where(F.col(KEY).isNotNull()) for c, f in frames.items()}
+
+    # Lines per key and category (map-side combined), staged once: it is the key set of the
+    # plain path and the list of hot keys of the salted one.
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [f.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("_n")).withColumn("_category", F.lit(c)) for c, f in keyed.items()],
+    )
+    per_key = stage(
+        counts.groupBy(*PAIR_KEYS).agg(
+            *[F.coalesce(F.sum(F.when(F.col("_category") == c, F.col("_n"))), F.lit(0)).alias(f"_n_{c}") for c in CATEGORIES]
+        ),
+        "keys",
+    )
+    heaviest = F.greatest(*[F.col(f"_n_{c}") for c in CATEGORIES])
+    # At most (lines / hot_lines) rows: a bounded table, safe to broadcast.
+    hot = per_key.where(heaviest >= hot_lines)
     unkeyed = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), [f.where(F.col(KEY).isNull()) for f in frames]
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), [f.where(F.col(KEY).isNull()) for f in frames.values()]
     )
-    return joined.unionByName(unkeyed, allowMissingColumns=True)
+    if hot.isEmpty():
+        plain = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), keyed.values(), per_key.select(*PAIR_KEYS))
+        return plain.unionByName(unkeyed, allowMissingColumns=True)
+
+    cold_keys = per_key.where(heaviest < hot_lines).select(*PAIR_KEYS)
+    cold_lines = [f.join(F.broadcast(hot.select(*PAIR_KEYS)), PAIR_KEYS, "left_anti") for f in keyed.values()]
+    cold = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), cold_lines, cold_keys)
+
+    salted = hot.select(*PAIR_KEYS, *[f"_n_{c}" for c in CATEGORIES])
+    choose = F.lit(CATEGORIES[-1])
+    for c in reversed(CATEGORIES[:-1]):
+        others = [F.col(f"_n_{c}") >= F.col(f"_n_{o}") for o in CATEGORIES if o != c]
+        choose = F.when(reduce(lambda a, b: a & b, others), F.lit(c)).otherwise(choose)
+    salted = F.broadcast(salted.withColumn("_salted", choose))
+    sides = []
+    for c, f in keyed.items():
+        lines = f.join(salted.select(*PAIR_KEYS, "_salted"), PAIR_KEYS)
+        missing = salted.where(F.col(f"_n_{c}") == 0).select(*PAIR_KEYS, "_salted")
+        rows = lines.unionByName(missing, allowMissingColumns=True)
+        spread = F.when(
+            F.col("_salted") == c, F.array(F.pmod(F.xxhash64(F.col(f"{c}_line_id")), F.lit(salts)).cast("int"))
+        ).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
+        sides.append(rows.withColumn("_salt", F.explode(spread)).drop("_salted"))
+    hot_pairs = reduce(lambda left, right: left.join(right, [*PAIR_KEYS, "_salt"]), sides).drop("_salt")
+    return cold.unionByName(hot_pairs).unionByName(unkeyed, allowMissingColumns=True)
 
 
 def category_outer_join(paired: DataFrame) -> DataFrame:

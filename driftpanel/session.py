@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same intermediate several times: the lineage is cut at a
+    reliable copy, so later reads neither recompute it nor depend on executor-local data.
+    """
+    path = new_run_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -85,3 +85,23 @@ def test_access_fact(spark, folder, model):
     assert tuple(df.columns) == FACT_COLUMNS
     got = [r.asDict() for r in df.collect()]
     assert bag(got, FACT_COLUMNS) == bag(brute.fact_rows(model), FACT_COLUMNS)
+
+
+@pytest.mark.parametrize("hot_lines", [1, 2])
+def test_salted_pairing_gives_the_same_rows(spark, odd_dir, hot_lines):
+    from driftpanel.operators.extracts import Extracts
+    from driftpanel.operators.joins import pair_categories
+    from driftpanel.sources.tables import read_inputs
+
+    extracts = Extracts.of(read_inputs(spark, odd_dir))
+    narrow = extracts.narrow_lines()
+    plain = pair_categories(narrow, extracts.measures())
+    salted = pair_categories(narrow, extracts.measures(), hot_lines=hot_lines, salts=3)
+    cols = plain.columns
+    assert Counter(map(tuple, salted.select(*cols).collect())) == Counter(map(tuple, plain.collect()))
+    pairs = Counter(
+        (p["release_label"], p["key"], *[(p[c]["line_id"] if p[c] else None) for c in ("hp", "hf", "pop")])
+        for p in brute.paired(brute.load(odd_dir))
+    )
+    got = Counter(tuple(r) for r in salted.select("release_label", "fips_st_cnty", "hp_line_id", "hf_line_id", "pop_line_id").collect())
+    assert got == pairs
