@@ -7,9 +7,11 @@ little room holds no partner. Pairs that survive are verified on the shingles th
 What brings documents into one tree loses no pair either:
 
 1. At a similarity of s a document shares at least the part s of its shingles with its
-   partner. Most documents don't share that much with all others together and drop out.
-2. Among the rest, two partners have a shingle in common within the smallest part 1 - s of
-   their hashes. Documents connected by such shingles form a cell, and a cell has a tree.
+   partner. Most documents don't share that much with all others together and drop out;
+   then those that did so only through equal copies.
+2. Among the rest, two partners have a shingle in common within the rarest part 1 - s of
+   each. Documents connected by such shingles form a cell, and a cell has a tree. Passages
+   that many documents share are common and so connect nothing.
 
 A tree looks only for links that join separate components, so a large group of near copies
 costs about one verified link for each document. Larger cells are split into blocks, and
@@ -19,7 +21,7 @@ every two blocks meet in a task of their own.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +54,29 @@ def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np
         at += len(texts)
 
 
-def shared_counts(documents: DataFrame) -> DataFrame:
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same from packed sets."""
+    sets = [np.frombuffer(packed, "<u8") for packed in batch.column("shingles").to_pylist()]
+    for first in range(0, len(sets), 1_000):
+        some = sets[first : first + 1_000]
+        ids = batch.column("doc_id").slice(first, len(some)).to_numpy(zero_copy_only=False)
+        yield ids, np.repeat(np.arange(len(some)), list(map(len, some))), np.concatenate(some)
+
+
+def shared_counts(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
     """Per document the number of its shingles and of those that another document has too.
 
+    ``sets`` reads ids and shingles from a batch of ``rows``.
+
     Shingles travel packed by ranges of their hash. One that several documents of a batch
     have is sent once, without an owner, so a very common one costs an entry per batch.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fewer than partitions, as every part reports on all its documents.
+    parts = max(16, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, owner, hashes in _grouped(batch):
+            for ids, owner, hashes in sets(batch):
                 order = np.argsort(hashes, kind="stable")
                 ranked = hashes[order]
                 repeats = np.concatenate([[False], ranked[1:] == ranked[:-1]]) if len(ranked) else np.zeros(0, bool)
@@ -80,13 +94,13 @@ def shared_counts(documents: DataFrame) -> DataFrame:
                 low = (sent & np.uint64(0xFFFFFFFF)).astype("<u4")[order]
                 holders, owned = holders[order].astype("<i8"), owned[order]
                 home = int(ids[0]) % parts
-                rows = [p for p in range(parts) if cuts[p] < cuts[p + 1] or p == home]
-                here = [p == home for p in rows]
+                filled = [p for p in range(parts) if cuts[p] < cuts[p + 1] or p == home]
+                here = [p == home for p in filled]
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(rows, pa.int32()),
-                    "hashes": [low[cuts[p] : cuts[p + 1]].tobytes() for p in rows],
-                    "holders": [holders[cuts[p] : cuts[p + 1]].tobytes() for p in rows],
-                    "owned": [owned[cuts[p] : cuts[p + 1]].tobytes() for p in rows],
+                    "part": pa.array(filled, pa.int32()),
+                    "hashes": [low[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
+                    "holders": [holders[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
+                    "owned": [owned[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
                     "doc_ids": [ids.astype("<i8").tobytes() if h else b"" for h in here],
                     "sizes": [sizes.astype("<i8").tobytes() if h else b"" for h in here],
                     "known": [known.astype("<i8").tobytes() if h else b"" for h in here],
@@ -110,7 +124,7 @@ def shared_counts(documents: DataFrame) -> DataFrame:
             "n_shared": pa.array(np.concatenate([column("known", "<i8"), times]), pa.int64()),
         })
 
-    packed = documents.select("doc_id", "text").mapInArrow(
+    packed = rows.mapInArrow(
         pack, "part int, hashes binary, holders binary, owned binary, doc_ids binary, sizes binary, known binary"
     )
     counted = packed.groupBy("part").applyInArrow(count, "doc_id long, n_shingles long, n_shared long")
@@ -132,19 +146,27 @@ def shingle_classes(documents: DataFrame) -> DataFrame:
 
 
 def cells(sets: DataFrame) -> DataFrame:
-    """(node, cell): sets connected by a shingle among the smallest hashes of each."""
+    """(node, cell): sets connected by a shingle among the rarest of each.
+
+    ``sets`` has node, shingles and n_shingles. Shingles that no other set has are the rarest
+    of all and connect nothing; a set with too many of them is in no cell.
+    """
 
-    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, packed in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
-                hashes = np.frombuffer(packed, "<i8")
-                first = hashes[: len(hashes) - -(-SIMILAR * len(hashes) // 100) + 1]
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), key))], ["hash", "node"])
+            for row in batch.to_pylist():
+                hashes = np.frombuffer(row["shingles"], "<i8")
+                columns = [pa.array(hashes), pa.array(np.full(len(hashes), row["node"])), pa.array(np.full(len(hashes), row["n_shingles"]))]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "node", "n_shingles"])
 
-    keys = stage(sets.mapInArrow(smallest, "hash long, node long"), "smallest-shingles")
-    heads = keys.groupBy("hash").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").select("hash", "head")
-    edges = keys.join(heads, "hash").where("node != head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    return components(edges.distinct()).select("node", F.col("component").alias("cell"))
+    tokens = sets.select("node", "shingles", "n_shingles").mapInArrow(unpack, "hash long, node long, n_shingles long")
+    shared = tokens.groupBy("hash").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1")
+    held = tokens.join(shared, "hash").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "hash", "head"))).alias("held"))
+    rarest = F.floor(F.col("n_shingles") * (100 - SIMILAR) / 100) + 1
+    wanted = rarest - (F.col("n_shingles") - F.size("held"))
+    keys = held.where(wanted > 0).select("node", F.explode(F.slice("held", F.lit(1), wanted.cast("int"))).alias("key"))
+    edges = keys.select(F.col("node").alias("a"), F.col("key.head").alias("b")).where("a != b").distinct()
+    return components(edges).select("node", F.col("component").alias("cell"))
 
 
 class CountTree:
@@ -225,12 +247,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
     Needs a unique doc_id and text. NULL texts and texts without words have no shingles and
     link with nothing. Equal texts always link. An empty table gives no rows.
     """
-    counts = stage(shared_counts(documents), "shingle-counts")
-    suspects = counts.where(f"n_shingles > 0 and n_shared * 100 >= n_shingles * {SIMILAR}").select("doc_id")
+    counts = stage(shared_counts(documents.select("doc_id", "text"), _grouped), "shingle-counts")
+    enough = f"n_shingles > 0 and n_shared * 100 >= n_shingles * {SIMILAR}"
+    suspects = counts.where(enough).select("doc_id")
     sets = stage(shingle_classes(documents.select("doc_id", "text").join(suspects, "doc_id", "left_semi")), "shingle-sets")
     heads = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = stage(sets.select("doc_id", "digest").join(heads, "digest").select("doc_id", "node"), "shingle-classes")
-    distinct = sets.join(classes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi").select(F.col("doc_id").alias("node"), "shingles")
-    found = components(similar_links(distinct, cells(distinct))).withColumnRenamed("component", "linked")
+    single = sets.join(classes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi").select("doc_id", "shingles")
+    suspects = shared_counts(single, _unpacked).where(enough)
+    distinct = stage(single.join(suspects, "doc_id").select(F.col("doc_id").alias("node"), "shingles", "n_shingles"), "distinct-sets")
+    found = components(similar_links(distinct.select("node", "shingles"), cells(distinct))).withColumnRenamed("component", "linked")
     labels = classes.join(found, "node", "left").select("doc_id", F.coalesce("linked", "node").alias("component_id"))
     return counts.join(labels, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
