@@ -10,10 +10,10 @@ place there. Files hold whole documents in ascending key order, with each docume
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driftpanel.llm.bpe import read_definition
+from driftpanel.llm.bpe import byte_characters, read_definition
 from driftpanel.llm.pieces import PieceEncoder
 from driftpanel.session import new_run_folder, stage
 
@@ -109,12 +109,16 @@ class TokenFile:
 
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """An encoder that lets the tokenizers library's model encode new pieces."""
     tokenizer = Tokenizer.from_str(definition)
+    model = tokenizer.model
+    written = {byte: character for character, byte in byte_characters().items()}
     special = {t.content: code for code, t in tokenizer.get_added_tokens_decoder().items()}
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # The model takes each byte of a piece as the character that stands for it.
+        spelled = (piece.encode().decode("latin-1").translate(written) for piece in pieces)
+        return [array("I", [token.id for token in model.tokenize(piece)]).tobytes() for piece in spelled]
 
     return PieceEncoder(encode, special)
 
