@@ -30,8 +30,13 @@ POVERTY = "pct_below_poverty"
 
 
 def exact_difference(a: Column, b: Column) -> Column:
-    """``a - b`` for two ``decimal(38,9)`` values, typed ``decimal(38,9)`` without losing scale."""
-    return (a.cast("decimal(37,9)") - b.cast("decimal(37,9)")).cast(MEASURE_TYPE)
+    """``a - b`` for two ``decimal(38,9)`` values, typed ``decimal(38,9)``.
+
+    Exact below 10**28; beyond it the ninth decimal may go, and what doesn't fit is NULL.
+    """
+    limit = F.lit("1" + "0" * 28).cast("decimal(38,0)")
+    narrow = (a.cast("decimal(37,9)") - b.cast("decimal(37,9)")).cast(MEASURE_TYPE)
+    return F.when((F.abs(a) < limit) & (F.abs(b) < limit), narrow).otherwise((a - b).try_cast(MEASURE_TYPE))
 
 
 RANK_BUCKETS = 256
@@ -107,7 +112,7 @@ def rate_deciles(fact: DataFrame) -> DataFrame:
     sizes = rated.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("_n"))
     # One row per release: a broadcast of a table bounded by the number of releases.
     with_n = ranked.join(F.broadcast(sizes), RELEASE)
-    decile = (F.floor(F.lit(10) * (F.col("rate_rank") - 1) / F.col("_n")) + 1).cast("int")
+    decile = (F.floor(F.lit(10) * (F.col("rate_rank").cast("long") - 1) / F.col("_n")) + 1).cast("int")
     return with_n.withColumn("decile", decile).groupBy(RELEASE, "decile").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.min(RATE).alias("min_rate"),
@@ -422,8 +427,8 @@ def provider_gap_to_target(fact: DataFrame, target_rate: float | None = None) ->
         rows = fact.join(F.broadcast(national), RELEASE)
     else:
         rows = fact.withColumn("target_rate", F.lit(target_rate).cast("decimal(19,2)"))
-    wanted = F.ceil(F.col("target_rate").cast("decimal(21,2)") * F.col("population").cast("decimal(38,9)") / F.lit(10000))
-    needed = F.greatest(wanted - F.ceil(F.col(TOTAL)), F.lit(0))
+    wanted = F.col("target_rate").cast("decimal(21,2)") * F.col("population").cast("decimal(38,9)") / F.lit(10000)
+    needed = F.greatest(F.ceil(wanted - F.col(TOTAL)), F.lit(0))
     return rows.select(
         KEY,
         "county_name",
@@ -433,5 +438,5 @@ def provider_gap_to_target(fact: DataFrame, target_rate: float | None = None) ->
         TOTAL,
         RATE,
         "target_rate",
-        F.when(positive & F.col("target_rate").isNotNull(), needed.cast("bigint")).alias("providers_needed"),
+        F.when(positive & F.col("target_rate").isNotNull(), needed.try_cast("bigint")).alias("providers_needed"),
     )

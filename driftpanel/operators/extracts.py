@@ -99,8 +99,10 @@ class Extracts:
 
     def parsed_lines(self) -> DataFrame:
         """Lines of usable files with their layout and split fields (``cells``)."""
-        # One layout row per usable file: bounded by the manifest, so broadcasting is safe.
-        lines = self.inputs.extract_lines.join(F.broadcast(self.layouts), "file_id")
+        # One layout row per usable file: bounded by the manifest, so broadcasting is safe. The
+        # ids are also given as values, which prunes the scan to the files wanted.
+        wanted = [r.file_id for r in self.layouts.select("file_id").collect()]
+        lines = self.inputs.extract_lines.where(F.col("file_id").isin(wanted)).join(F.broadcast(self.layouts), "file_id")
         return lines.withColumn("cells", split_csv_line(F.col("line")))
 
     def csv_cells(self) -> DataFrame:

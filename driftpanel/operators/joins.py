@@ -34,16 +34,16 @@ def _typed(name: str, columns: list[str]) -> F.Column:
     return F.col(name) if name in columns else F.lit(None).cast(column_type(name)).alias(name)
 
 
-# A county code with at least this many lines in one category of a release is paired through
-# the salted path, spread over this many tasks.
-HOT_KEY_LINES = 50_000
+# A county code whose lines make at least this many rows in a release is paired through the
+# salted path, spread over this many tasks.
+HOT_KEY_ROWS = 1_000_000
 HOT_KEY_SALTS = 64
 
 
 def pair_categories(
     narrow: DataFrame,
     measures: dict[str, list[str]],
-    hot_lines: int = HOT_KEY_LINES,
+    hot_rows: int = HOT_KEY_ROWS,
     salts: int = HOT_KEY_SALTS,
 ) -> DataFrame:
     """Full outer join of each release's hp, hf and pop lines on the county code.
@@ -55,8 +55,8 @@ def pair_categories(
 
     Most keys take the plain path: left joins of each category onto the set of keys found in
     any of them, so the key set stays hash-partitioned on (release, key) through all three
-    joins and only narrow category rows are shuffled. Keys with ``hot_lines`` or more lines in
-    some category take a salted path instead, so their product is spread over ``salts``
+    joins and only narrow category rows are shuffled. Keys whose product has
+    ``hot_rows`` rows or more take a salted path instead, so their product is spread over ``salts``
     tasks rather than built in one.
     """
     frames = {}
@@ -81,9 +81,8 @@ def pair_categories(
         ),
         "keys",
     )
-    heaviest = F.greatest(*[F.col(f"_n_{c}") for c in CATEGORIES])
-    # At most (lines / hot_lines) rows: a bounded table, safe to broadcast.
-    hot = per_key.where(heaviest >= hot_lines)
+    product = reduce(lambda a, b: a * b, [F.greatest(F.col(f"_n_{c}"), F.lit(1)).cast("double") for c in CATEGORIES])
+    hot = per_key.where(product >= hot_rows)
     unkeyed = reduce(
         lambda a, b: a.unionByName(b, allowMissingColumns=True), [f.where(F.col(KEY).isNull()) for f in frames.values()]
     )
@@ -91,8 +90,8 @@ def pair_categories(
         plain = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), keyed.values(), per_key.select(*PAIR_KEYS))
         return plain.unionByName(unkeyed, allowMissingColumns=True)
 
-    cold_keys = per_key.where(heaviest < hot_lines).select(*PAIR_KEYS)
-    cold_lines = [f.join(F.broadcast(hot.select(*PAIR_KEYS)), PAIR_KEYS, "left_anti") for f in keyed.values()]
+    cold_keys = per_key.where(product < hot_rows).select(*PAIR_KEYS)
+    cold_lines = [f.join(hot.select(*PAIR_KEYS), PAIR_KEYS, "left_anti") for f in keyed.values()]
     cold = reduce(lambda left, right: left.join(right, PAIR_KEYS, "left"), cold_lines, cold_keys)
 
     salted = hot.select(*PAIR_KEYS, *[f"_n_{c}" for c in CATEGORIES])
@@ -100,7 +99,7 @@ def pair_categories(
     for c in reversed(CATEGORIES[:-1]):
         others = [F.col(f"_n_{c}") >= F.col(f"_n_{o}") for o in CATEGORIES if o != c]
         choose = F.when(reduce(lambda a, b: a & b, others), F.lit(c)).otherwise(choose)
-    salted = F.broadcast(salted.withColumn("_salted", choose))
+    salted = salted.withColumn("_salted", choose)
     sides = []
     for c, f in keyed.items():
         lines = f.join(salted.select(*PAIR_KEYS, "_salted"), PAIR_KEYS)

@@ -11,6 +11,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from driftpanel.functions.rates import null_safe_total_sql, per_capita_rate_sql
 from driftpanel.session import new_run_folder
 
 RAW_TABLE_PREFIX = "raw_"
+GAZETTEER, FACT = "area_codes", "fact_primary_care_access"
 PARTITION = "release"  # raw folder partition column: release label with '-' turned into '_'
 
 
@@ -72,7 +74,7 @@ class Destination:
 
     @property
     def fact_table(self) -> str:
-        return self.table("fact_primary_care_access")
+        return self.table(FACT)
 
     @property
     def fact_view(self) -> str:
@@ -84,7 +86,7 @@ class Destination:
 
     @property
     def gazetteer_table(self) -> str:
-        return self.table("area_codes")
+        return self.table(GAZETTEER)
 
 
 def ensure_database(spark: SparkSession, dest: Destination) -> None:
@@ -127,11 +129,41 @@ def read_release_partitions(spark: SparkSession, dest: Destination, label: str |
 # ---- catalog tables ----
 
 
+def replace_table(spark: SparkSession, frame: DataFrame, dest: Destination, name: str, partition: str | None = None) -> None:
+    """Write ``frame`` to a new folder, then let the table of that name point there.
+
+    A run stopped during the write leaves the table as it was and nothing that is in the way
+    of the next run.
+    """
+    path = f"{dest.root}/tables/{name}/{uuid.uuid4().hex}"
+    writer = frame.write.partitionBy(partition) if partition else frame.write
+    writer.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {dest.table(name)}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
+    parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
+    spark.sql(f"CREATE TABLE {dest.table(name)} ({columns}) USING parquet{parts} LOCATION '{path}'")
+    if partition:
+        spark.catalog.recoverPartitions(dest.table(name).replace("`", ""))
+    refresh_entry(spark, dest.table(name))
+
+
+def register_releases(spark: SparkSession, dest: Destination) -> None:
+    """Load tables of releases that only the raw folder knows, as after a restart elsewhere."""
+    try:
+        labels = [r[0] for r in spark.read.parquet(dest.raw_path).select(RELEASE).distinct().collect()]
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return
+    for label in sorted(labels):
+        if not table_exists(spark, dest.table(dest.release_table_name(label))):
+            load_release_table(spark, dest, label)
+
+
 def load_release_table(spark: SparkSession, dest: Destination, label: str) -> str:
     """Replace one release's catalog table with that release's rows of the raw folder."""
     name = dest.release_table_name(label)
-    read_release_partitions(spark, dest, label).write.mode("overwrite").saveAsTable(dest.table(name))
-    refresh_entry(spark, dest.table(name))
+    replace_table(spark, read_release_partitions(spark, dest, label), dest, name)
     return name
 
 
@@ -167,8 +199,7 @@ def release_tables(spark: SparkSession, dest: Destination) -> list[str]:
 
 
 def load_gazetteer(spark: SparkSession, dest: Destination, area_codes: DataFrame) -> None:
-    area_codes.write.mode("overwrite").saveAsTable(dest.gazetteer_table)
-    refresh_entry(spark, dest.gazetteer_table)
+    replace_table(spark, area_codes, dest, GAZETTEER)
 
 
 # ---- views ----
@@ -247,8 +278,7 @@ def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str]
     if releases is None or not table_exists(spark, dest.fact_table):
         if releases is not None:
             fact = fact.where(F.col(RELEASE).isin(releases))
-        _clustered(fact).write.mode("overwrite").partitionBy(RELEASE).saveAsTable(dest.fact_table)
-        refresh_entry(spark, dest.fact_table)
+        replace_table(spark, _clustered(fact), dest, FACT, RELEASE)
         return
     for label in releases:
         staged = f"_fact_{uuid.uuid4().hex[:12]}"

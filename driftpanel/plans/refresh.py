@@ -110,11 +110,13 @@ def refresh(
     extracts, built, rows = build_releases(inputs, releases)
     if rows is not None:
         catalog.write_release_partitions(rows, dest)
-        record_builds(spark, extracts, dest, built)
     result = RefreshResult(dest, built, [], extracts)
     if stop_after == "releases":
         return result
+    if releases is not None and not built and catalog.table_exists(spark, dest.fact_table):
+        return result
     result.loaded = [catalog.load_release_table(spark, dest, r) for r in built]
+    catalog.register_releases(spark, dest)
     if stop_after == "tables":
         return result
     publish_views(spark, dest, inputs.area_codes)
@@ -126,6 +128,9 @@ def refresh(
         catalog.write_fact_table(spark, dest, built)
     elif not catalog.table_exists(spark, dest.fact_table):
         catalog.write_fact_table(spark, dest, [])
+    # Only now: a run stopped before this point is found to be outstanding and done again.
+    if built:
+        record_builds(spark, extracts, dest, built)
     return result
 
 

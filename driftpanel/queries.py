@@ -394,6 +394,10 @@ def shortage_area_flags(spark: SparkSession, folder: str) -> DataFrame:
     return stats.shortage_area_flags(_fact(spark, folder))
 
 
+def shortage_population_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.shortage_population_by_state(stats.shortage_area_flags(_fact(spark, folder)))
+
+
 def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from driftpanel.streaming.deliveries import stream_release_builds
 

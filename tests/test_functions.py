@@ -101,3 +101,15 @@ def test_competition_rank_across_value_ranges(spark, rows, ascending):
         for g, v in rows
     )
     assert got == want
+
+
+def test_values_of_any_size_never_stop_a_total_or_rate(spark):
+    from decimal import Decimal
+
+    from driftpanel.functions.rates import null_safe_total, per_capita_rate
+
+    cells = [("1e21", "2", "1e21"), ("1e27", None, "5"), ("9e28", "9e28", "9e28"), ("2", "0", "4111")]
+    frame = spark.createDataFrame([tuple(None if c is None else Decimal(c) for c in row) for row in cells], "a decimal(38,9), b decimal(38,9), p decimal(38,9)")
+    got = frame.withColumn("t", null_safe_total(["a", "b"])).withColumn("r", per_capita_rate("t", "p")).select("t", "r").collect()
+    assert [r.t for r in got] == [Decimal(10**21 + 2), Decimal(10**27), None, Decimal(2)]
+    assert [r.r for r in got] == [Decimal(10000), None, None, Decimal("4.87")]

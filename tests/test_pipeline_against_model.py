@@ -87,8 +87,8 @@ def test_access_fact(spark, folder, model):
     assert bag(got, FACT_COLUMNS) == bag(brute.fact_rows(model), FACT_COLUMNS)
 
 
-@pytest.mark.parametrize("hot_lines", [1, 2])
-def test_salted_pairing_gives_the_same_rows(spark, odd_dir, hot_lines):
+@pytest.mark.parametrize("hot_rows", [1, 2])
+def test_salted_pairing_gives_the_same_rows(spark, odd_dir, hot_rows):
     from driftpanel.operators.extracts import Extracts
     from driftpanel.operators.joins import pair_categories
     from driftpanel.sources.tables import read_inputs
@@ -96,7 +96,7 @@ def test_salted_pairing_gives_the_same_rows(spark, odd_dir, hot_lines):
     extracts = Extracts.of(read_inputs(spark, odd_dir))
     narrow = extracts.narrow_lines()
     plain = pair_categories(narrow, extracts.measures())
-    salted = pair_categories(narrow, extracts.measures(), hot_lines=hot_lines, salts=3)
+    salted = pair_categories(narrow, extracts.measures(), hot_rows=hot_rows, salts=3)
     cols = plain.columns
     assert Counter(map(tuple, salted.select(*cols).collect())) == Counter(map(tuple, plain.collect()))
     pairs = Counter(

@@ -120,6 +120,25 @@ def test_late_correction_matches_a_fresh_refresh(spark, inputs, expected_fact):
     assert early != got
 
 
+@pytest.mark.parametrize("stop", ["releases", "tables", "views"])
+def test_a_correction_survives_a_stop(spark, inputs, expected_fact, stop):
+    dest = Destination.fresh(spark, f"test-late-{stop}")
+    refresh.refresh(spark, inputs.delivered_by(DEFAULT_CORRECTION_CUTOFF), dest)
+    refresh.refresh(spark, inputs, dest, releases=["2023-2024"], stop_after=stop)
+    outstanding = refresh.releases_with_new_deliveries(spark, inputs, dest)
+    assert outstanding == ["2023-2024"]
+    refresh.refresh(spark, inputs, dest, releases=outstanding)
+    assert rows(catalog.read_fact_table(spark, dest)) == expected_fact
+
+
+def test_restart_without_the_catalog_of_the_stopped_process(spark, inputs, expected_fact):
+    dest = Destination.fresh(spark, "test-restart-new")
+    refresh.refresh(spark, inputs, dest, stop_after="tables")
+    for name in catalog.release_tables(spark, dest):
+        spark.sql(f"DROP TABLE {dest.table(name)}")
+    assert rows(refresh.full_refresh(spark, inputs, dest)) == expected_fact
+
+
 @pytest.mark.parametrize("stop", refresh.STEPS)
 def test_restart_after_a_stop(spark, inputs, expected_fact, stop):
     dest = Destination.fresh(spark, f"test-restart-{stop}")

@@ -629,8 +629,9 @@ def test_need_profiles_and_shortage_flags(case):
     flags = {(r.fips_st_cnty, r.release_year, r.county_name): r for r in shortage_area_flags(layers.fact).collect()}
     for f in fact:
         r = flags[(f[KEY], f["release_year"], f["county_name"])]
-        physicians = (f["primary_care_mds"] or 0) + (f["primary_care_dos"] or 0)
-        if f["population"] is None or f["population"] <= 0:
+        known = f["primary_care_mds"] is not None and f["primary_care_dos"] is not None
+        physicians = f["primary_care_mds"] + f["primary_care_dos"] if known else None
+        if f["population"] is None or f["population"] <= 0 or not known:
             assert r.shortage_area is None
         elif physicians == 0 or f["population"] / physicians >= 3500:
             assert r.designation == "geographic"
@@ -652,5 +653,37 @@ def test_provider_gap_to_target(case):
         if r.population is None or r.population <= 0 or t is None:
             assert r.providers_needed is None
         else:
-            need = max(0, _m.ceil(t * r.population / 10000) - _m.ceil(r.total_primary_care_providers))
+            need = max(0, _m.ceil(t * r.population / 10000 - r.total_primary_care_providers))
             assert r.providers_needed == need
+
+
+PLANNING = (
+    "fips_st_cnty string, county_name string, state_fips_code string, release_year string, primary_care_mds decimal(38,9), "
+    "primary_care_dos decimal(38,9), population decimal(38,9), population_65plus decimal(38,9), total_primary_care_providers decimal(38,9), "
+    "primary_care_providers_per_10k decimal(19,2), pct_below_poverty decimal(38,9), pct_uninsured_under65 decimal(38,9), "
+    "unemployment_rate decimal(38,9), median_household_income decimal(38,9)"
+)
+
+
+def test_planning_reports_by_hand(spark):
+    """Made-up counties: fractional providers, unknown physicians, none at all, no people."""
+    from driftpanel.operators.stats import shortage_area_flags, shortage_population_by_state, supply_need_correlation
+
+    def county(key, mds, dos, people, total):
+        number = [None if v is None else Decimal(v) for v in (mds, dos, people, None, total)]
+        return (key, key, key[:2], "2024-2025", *number, None, None, None, None, None)
+
+    fact = spark.createDataFrame(
+        [county("01001", "1.9", "0", "3000", "1.9"), county("01003", None, "1", "7000", "1"), county("01005", "0", "0", "500", "0"), county("02001", "1", "1", None, "2")],
+        PLANNING,
+    )
+    needed = {r.fips_st_cnty: r.providers_needed for r in analytics.provider_gap_to_target(fact, 10.0).collect()}
+    assert needed == {"01001": 2, "01003": 6, "01005": 1, "02001": None}
+    flags = shortage_area_flags(fact)
+    assert {r.fips_st_cnty: r.shortage_area for r in flags.collect()} == {"01001": False, "01003": None, "01005": True, "02001": None}
+    states = {r.state_fips_code: r for r in shortage_population_by_state(flags).collect()}
+    assert (states["01"].shortage_population, states["01"].other_population, states["01"].unassessed_population) == (500, 3000, 7000)
+    assert states["01"].shortage_counties == 1 and abs(states["01"].shortage_share - 1 / 7) < 1e-12
+    assert states["02"].shortage_share is None
+    empty = supply_need_correlation(fact).collect()
+    assert len(empty) == 5 and all(r.n == 0 and r.correlation is None for r in empty)
