@@ -16,10 +16,10 @@ import regex
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = re.compile(r" (?:\s|\Z)")
 BEFORE_WORD = re.compile(r"(?= \S)")
-# Words and pieces remembered by one worker: up to some 200 MB.
-REMEMBERED = 600_000
+# Words and pieces remembered by one worker: up to some 80 MB.
+REMEMBERED = 250_000
 # Texts are handled in groups of about so many characters.
-GROUP_CHARACTERS = 4_000_000
+GROUP_CHARACTERS = 1_500_000
 
 
 def words(text: str) -> list[str]:

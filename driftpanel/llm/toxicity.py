@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from driftpanel.llm.pieces import text_groups
 
 # The classifier learns from at most so many toxic and as many other labelled documents.
-TRAINING_ROWS = 1_500
+TRAINING_ROWS = 1_000
 LANDMARKS = 96
 # Characters of a subsequence lie within SPAN positions; each skipped one costs the factor GAP.
 SPAN, GAP = 5, 0.5
@@ -35,7 +35,7 @@ TOXIC = 0.3
 # Landmarks have a part that is nearly as sure a sign of toxic texts as the surest one.
 LEAST_SURE = 0.8
 CODES = 1 << 22
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 LETTERS = re.compile(r"[\W_]+")
 
 
