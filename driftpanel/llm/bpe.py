@@ -10,20 +10,23 @@ tree per row of an array; a long piece has a tree of its own.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from driftpanel.llm.pieces import PieceEncoder
+from driftpanel.llm.workers import remembered_alone
 
 # Pieces of up to so many bytes are merged together.
 SHORT = 32
 ROWS_TOGETHER = 50_000
+# Documents handed back to Spark at a time.
+ROWS_OUT = 1_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -169,16 +172,16 @@ def merge_pieces(pieces: list[str], vocabulary: Vocabulary) -> list[bytes]:
     return out
 
 
-@lru_cache(maxsize=2)
-def vocabulary_of(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+@remembered_alone
+def coder_of(definition: str) -> tuple[Vocabulary, PieceEncoder]:
+    """The vocabulary and the encoder of this worker, with the words it has met so far."""
+    vocabulary = Vocabulary(definition)
+    return vocabulary, PieceEncoder(lambda pieces: merge_pieces(pieces, vocabulary), vocabulary.special)
 
 
-@lru_cache(maxsize=2)
-def encoder_of(definition: str) -> PieceEncoder:
-    """The encoder of this worker, with the words it has met so far."""
-    vocabulary = vocabulary_of(definition)
-    return PieceEncoder(lambda pieces: merge_pieces(pieces, vocabulary), vocabulary.special)
+def decode(codes: Iterable[int], vocabulary: Vocabulary) -> str:
+    """Text of one document's ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(vocabulary.tokens.__getitem__, codes)).decode("utf-8", "replace")
 
 
 def read_definition(path: str) -> str:
@@ -188,39 +191,44 @@ def read_definition(path: str) -> str:
 
 
 def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``documents`` with ``token_ids``, the ids of the whole text; NULL counts as empty.
+    """``documents`` with ``token_ids``, the ids of the whole text, and ``decoded_text``, the
+    text those ids give again. NULL counts as empty.
 
-    A column of that name is replaced; the others stay as they are.
+    Columns of these names are replaced; the others stay as they are.
     """
     definition = read_definition(vocabulary_path)
-    rows = documents.drop("token_ids")
+    rows = documents.drop("token_ids", "decoded_text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, encoder = coder_of(definition)
         for batch in batches:
-            coded = list(encoder_of(definition).encode(t.as_py() or "" for t in batch.column("text")))
-            ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
+            for start in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                coded = list(encoder.encode(t.as_py() or "" for t in part.column("text")))
+                ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+                texts = pa.array((decode(array("i", c), vocabulary) for c in coded), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, ids, texts], [*part.schema.names, "token_ids", "decoded_text"])
 
-    return rows.mapInArrow(encode, StructType([*rows.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+    added = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())]
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields, *added]))
 
 
-def decode_ids(ids: Column, definition: str) -> Column:
-    """Text of each id array; bytes that are no UTF-8 become U+FFFD; NULL gives an empty text."""
+def decode_ids(ids: Column, vocabulary_path: str) -> Column:
+    """Text of each stored id array; NULL gives an empty text."""
+    definition = read_definition(vocabulary_path)
 
     @F.arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        token = vocabulary_of(definition).tokens.__getitem__
-        codes = (a.values.to_numpy().tolist() if a.is_valid else () for a in arrays)
-        return pa.array((b"".join(map(token, c)).decode("utf-8", "replace") for c in codes), pa.string())
+    def texts(arrays: pa.Array) -> pa.Array:
+        vocabulary, _ = coder_of(definition)
+        return pa.array((decode(a.values.to_numpy().tolist() if a.is_valid else (), vocabulary) for a in arrays), pa.string())
 
-    return decode(ids)
+    return texts(ids)
 
 
 def token_digests(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and decoded text."""
-    coded = encode_documents(documents.select("doc_id", "text"), vocabulary_path).drop("text")
-    coded = coded.withColumn("decoded_text", decode_ids(F.col("token_ids"), read_definition(vocabulary_path)))
+    coded = encode_documents(documents.select("doc_id", "text"), vocabulary_path)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

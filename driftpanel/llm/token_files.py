@@ -15,7 +15,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from tokenizers import Tokenizer
 
 from driftpanel.llm.bpe import byte_characters, read_definition
 from driftpanel.llm.pieces import PieceEncoder
+from driftpanel.llm.workers import remembered_alone
 from driftpanel.session import new_run_folder, stage
 
 MAGIC = b"IDLEVELS"
@@ -107,7 +107,7 @@ class TokenFile:
             start = end
 
 
-@lru_cache(maxsize=2)
+@remembered_alone
 def library_encoder(definition: str) -> PieceEncoder:
     """An encoder that lets the tokenizers library's model encode new pieces."""
     tokenizer = Tokenizer.from_str(definition)

@@ -12,7 +12,6 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftpanel.llm.pieces import text_groups
+from driftpanel.llm.workers import remembered_alone
 
 # The classifier learns from at most so many toxic and as many other labelled documents.
 TRAINING_ROWS = 1_000
@@ -252,7 +252,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     return train([r["words"].split() for r in rows], np.array([r["toxic"] == 1 for r in rows], bool))
 
 
-@lru_cache(maxsize=2)
+@remembered_alone
 def _worker_model(packed: bytes) -> tuple[Model, TextKernel]:
     model = pickle.loads(packed)
     return model, TextKernel(model.words)

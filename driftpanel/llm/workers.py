@@ -1,13 +1,36 @@
-"""Python workers that can import this package."""
+"""Python workers: what they can import and what they remember between tasks."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Hashable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+_remembered: dict[Hashable, object] = {}
+
+
+def remembered_alone[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Let a worker keep what ``build`` returned last, and nothing of the other operators.
+
+    Workers serve one job after another. Models and word caches of finished jobs would add up
+    to more memory than an executor has.
+    """
+
+    @wraps(build)
+    def get(*arguments: Hashable) -> T:
+        key = (build, arguments)
+        if key not in _remembered:
+            _remembered.clear()
+            _remembered[key] = build(*arguments)
+        return _remembered[key]
+
+    return get
+
+
 def share_package(spark: SparkSession) -> None:
     """Add the package's folder to the import path of the session's Python workers.
 

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftpanel.llm import bpe, fingerprints, html_text, token_files, toxicity
@@ -34,8 +35,11 @@ def test_token_ids_match_the_library(spark, corpus, vocabulary):
     rng = random.Random(3)
     texts = ODD_TEXTS + ["".join(rng.choice(" \n\taébc1'sß<|.") for _ in range(rng.randint(0, 60))) for _ in range(200)]
     docs = corpus(texts).withColumnRenamed("lang", "token_ids")
-    got = {r.doc_id: r.token_ids for r in bpe.encode_documents(docs, vocabulary).collect()}
+    coded = bpe.encode_documents(docs, vocabulary)
+    got = {r.doc_id: r.token_ids for r in coded.collect()}
     assert [got[i] for i in range(len(texts))] == expected_ids(vocabulary, texts)
+    stored = coded.select("doc_id", bpe.decode_ids(F.when(F.col("doc_id") > 0, F.col("token_ids")), vocabulary).alias("again"))
+    assert {r.doc_id: r.again for r in stored.collect()} == {i: t or "" for i, t in enumerate(texts)}
     digests = {r.doc_id: r for r in bpe.token_digests(docs, vocabulary).collect()}
     for i, ids in enumerate(expected_ids(vocabulary, texts)):
         assert digests[i].n_tokens == len(ids)
