@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
-    coded = bpe.encode_documents(docs, vocabulary_path())
-    decoded = bpe.decode_ids(F.col("token_ids"), bpe.read_definition(vocabulary_path()))
-    same = decoded == F.coalesce("text", F.lit(""))
+    coded = bpe.encode_documents(docs.select("doc_id", "source", "lang", "text"), vocabulary_path())
+    same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("decodes"))
 
 
