@@ -71,7 +71,7 @@ def ingest_audit(extracts: Extracts, raw_rows: DataFrame) -> DataFrame:
         F.count("header_position").cast("int").alias("measures_matched"),
         F.count(F.when(F.col("suffix") == F.element_at("year_suffixes", 1), F.lit(1))).cast("int").alias("top_suffix_measures"),
     )
-    per_key = extracts.keys().groupBy("file_id", KEY).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = extracts.narrow_lines().groupBy("file_id", KEY).agg(F.count(F.lit(1)).alias("_n"))
     keys = per_key.groupBy("file_id").agg(
         F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count(F.when(F.col(KEY).isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("bigint").alias("duplicate_keys"),

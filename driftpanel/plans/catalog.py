@@ -66,6 +66,10 @@ class Destination:
     def build_log_path(self) -> str:
         return f"{self.root}/build_log"
 
+    @property
+    def history_path(self) -> str:
+        return f"{self.root}/refresh_history"
+
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 

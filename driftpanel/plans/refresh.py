@@ -17,17 +17,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftpanel.schema import RELEASE
+from driftpanel.operators import quality
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import pair_categories, raw_release_rows
 from driftpanel.plans import catalog
 from driftpanel.plans.catalog import Destination
-from driftpanel.sources.tables import Inputs
+from driftpanel.sources.tables import Inputs, delivery_day, delivery_days
 
 log = logging.getLogger("driftpanel")
 
@@ -135,11 +137,23 @@ def refresh(
 
 
 def full_refresh(spark: SparkSession, inputs: Inputs, dest: Destination, stop_after: str | None = None) -> DataFrame:
-    """Rebuild everything and return the fact table's rows."""
-    refresh(spark, inputs, dest, stop_after=stop_after)
+    """Rebuild everything, report what was read and loaded, and return the fact table's rows."""
+    result = refresh(spark, inputs, dest, stop_after=stop_after)
+    if result.built and stop_after is None:
+        store_audits(spark, result)
     return catalog.read_fact_table(spark, dest)
 
 
+def store_audits(spark: SparkSession, result: RefreshResult) -> None:
+    """Keep the counts of a refresh in the tables ``ingest_audit`` and ``load_audit``, and log the latter."""
+    dest = result.destination
+    read = quality.ingest_audit(result.extracts, catalog.read_release_partitions(spark, dest))
+    catalog.replace_table(spark, read, dest, "ingest_audit")
+    catalog.replace_table(spark, catalog.table_sizes(spark, dest, result.loaded), dest, "load_audit")
+    for table in spark.table(dest.table("load_audit")).collect():
+        log.info("loaded %s: %s rows, %s columns", table.table_name, table.row_count, table.column_count)
+
+
 def single_release_rebuild(spark: SparkSession, inputs: Inputs, dest: Destination, label: str) -> DataFrame:
     """Rebuild release ``label`` end to end and return its fact rows; other releases stay."""
     refresh(spark, inputs, dest, releases=[label])
@@ -167,6 +181,43 @@ def late_correction_refresh(spark: SparkSession, inputs: Inputs, dest: Destinati
     return catalog.read_fact_table(spark, dest)
 
 
+HISTORY_SCHEMA = "run_date date, release_label string, new_files bigint, action string, raw_rows bigint, fact_rows bigint"
+
+
+def refresh_day(spark: SparkSession, inputs: Inputs, dest: Destination, day: date) -> None:
+    """The scheduled refresh of ``day``: rebuild the releases with a delivery on it, and log it.
+
+    Running a day again replaces its log entries along with its output.
+    """
+    known = inputs.delivered_through(day)
+    new = known.release_files.groupBy("release_label").agg(F.count(F.when(delivery_day(known.release_files) == F.lit(day), 1)).alias("n"))
+    new_files = {r.release_label: r.n for r in new.collect()}
+    built = refresh(spark, known, dest, releases=sorted(r for r, n in new_files.items() if n)).built
+    fact_rows = {r[0]: r[1] for r in catalog.read_fact_table(spark, dest).groupBy(RELEASE).count().collect()}
+    history = []
+    for label, n in sorted(new_files.items()):
+        table = dest.table(dest.release_table_name(label))
+        raw_rows = spark.table(table).count() if catalog.table_exists(spark, table) else 0
+        action = "kept" if n == 0 else "built" if label in built else "skipped"
+        history.append((day, label, n, action, raw_rows, fact_rows.get(label, 0)))
+    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run_date").parquet(dest.history_path)
+
+
+def replay_deliveries(spark: SparkSession, inputs: Inputs, dest: Destination) -> DataFrame:
+    """One refresh of ``dest`` for each delivery day, oldest first; returns the stored log."""
+    for day in delivery_days(inputs.release_files):
+        refresh_day(spark, inputs, dest, day)
+    return refresh_history(spark, dest)
+
+
+def refresh_history(spark: SparkSession, dest: Destination) -> DataFrame:
+    """What each day's refresh of ``dest`` built, kept or skipped."""
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(dest.history_path)
+    return stored.select("run_date", "release_label", "new_files", "action", "raw_rows", "fact_rows")
+
+
 def restarted_refresh(spark: SparkSession, inputs: Inputs, dest: Destination, stopped_after: str) -> DataFrame:
     """A refresh stopped after ``stopped_after`` and started again on the same inputs."""
     refresh(spark, inputs, dest, stop_after=stopped_after)

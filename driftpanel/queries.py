@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, KEY, STAGING_COLUMNS
-from driftpanel.operators import analytics, quality, stats
+from driftpanel.operators import analytics, counties, quality, stats, years
 from driftpanel.operators.corrections import correction_diff as diff_deliveries
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import category_outer_join as outer_join_ids
@@ -398,6 +398,30 @@ def shortage_population_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return stats.shortage_population_by_state(stats.shortage_area_flags(_fact(spark, folder)))
 
 
+def measurement_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return years.measurement_year_panel(Extracts.of(read_inputs(spark, folder)))
+
+
+def calendar_year_access(spark: SparkSession, folder: str) -> DataFrame:
+    return years.calendar_year_access(measurement_year_panel(spark, folder))
+
+
+def gap_filled_access(spark: SparkSession, folder: str) -> DataFrame:
+    return counties.gap_filled_access(_fact(spark, folder))
+
+
+def county_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the dimension as a catalog table and returns it."""
+    dest = Destination.fresh(spark, "counties")
+    catalog.ensure_database(spark, dest)
+    catalog.replace_table(spark, counties.county_dimension(Extracts.of(read_inputs(spark, folder))), dest, "county_dimension")
+    return spark.table(dest.table("county_dimension"))
+
+
+def yearly_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.replay_deliveries(spark, read_inputs(spark, folder), Destination.fresh(spark, "history"))
+
+
 def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from driftpanel.streaming.deliveries import stream_release_builds
 
