@@ -2,14 +2,16 @@
 
 Two words are as alike as the three-character subsequences they share, where characters may
 lie apart at a price; an insult with other endings or inserted characters stays close to the
-plain one. Landmarks are words typical of toxic training texts. A text is described by its
-closest word to each landmark, mapped by Nyström's method into the space the machine works in.
+plain one. Landmarks are words typical of toxic training texts, and words of other texts that
+look like them. A text is described by its closest word to each landmark, mapped by Nyström's
+method into the space the machine works in.
 """
 
 from __future__ import annotations
 
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,8 +34,10 @@ LONGEST_WORD = 24
 # Less alike than this counts as not alike: chance overlaps of ordinary words.
 LEAST_ALIKE = 0.5
 TOXIC = 0.3
-# Landmarks have a part that is nearly as sure a sign of toxic texts as the surest one.
-LEAST_SURE = 0.8
+# Landmarks of one part: so many forms of toxic texts and so many of others, to tell them apart.
+FORMS, CONTRASTS = 4, 3
+# Parts that settle no further toxic text give landmarks when at least so sure a sign.
+SURE = 0.8
 CODES = 1 << 22
 REMEMBERED = 150_000
 LETTERS = re.compile(r"[\W_]+")
@@ -165,35 +169,68 @@ def _parts(word: str) -> list[str]:
     return [*("^" + word[:n] for n in range(3, 7)), *(word[a : a + 5] for a in range(1, len(word) - 4))]
 
 
+def _surely_toxic(found: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Lower bound of the share of toxic texts (Wilson, 95 %); 0 for what just one of them has."""
+    n = np.maximum(found + others, 1e-9)
+    share = found / n
+    bound = (share + 1.92 / n - 1.96 * np.sqrt(share * (1 - share) / n + 0.96 / n**2)) / (1 + 3.84 / n)
+    return np.where(found > 1, bound, 0.0)
+
+
+def _with_part(part: str, toxic: Counter[str], others: Counter[str]) -> list[str]:
+    """Common words of toxic texts with a part, unlike each other, and common ones of other texts."""
+
+    def common(counts: Counter[str], most: int) -> list[str]:
+        words = [w for w in counts if (w.startswith(part[1:]) if part[0] == "^" else part in w[1:])]
+        return sorted(words, key=lambda w: (-counts[w], w))[:most]
+
+    words = common(toxic, 200)
+    close = Landmarks(words).alike(words)
+    free = np.ones(len(words), bool)
+    chosen: list[str] = []
+    for i in range(len(words)):
+        if free[i] and len(chosen) < FORMS:
+            chosen.append(words[i])
+            free &= close[i] < 0.7
+    stem = part.removeprefix("^")
+    return chosen + sorted((w for w in others if stem in w), key=lambda w: (-others[w], w))[:CONTRASTS]
+
+
 def typical_words(texts: list[set[str]], toxic: np.ndarray, most: int) -> list[str]:
-    """Words with a part that few but toxic texts have, unlike each other, surest first.
+    """Words with a part that toxic texts have more often than others, for every toxic text.
 
-    A part is judged by the lower bound of its share of toxic texts (Wilson, 95 %), all else
-    being weighed as if both kinds of text were equally many.
+    The surest part comes first; texts that have it are settled, and the next part is judged by
+    the toxic texts left, so an insult of a small group counts as much as one of a large group.
+    This ends when no part is typical of the texts left. Up to ``most`` words, further parts
+    that are sure signs among all toxic texts follow. Both kinds of text weigh the same.
     """
-    holders: dict[str, list[int]] = {}
-    for i, words in enumerate(texts):
-        for part in {part for word in words for part in _parts(word)}:
-            holders.setdefault(part, [0, 0])[int(toxic[i])] += 1
-    weight = toxic.sum() / max(1, (~toxic).sum())
-    sure: dict[str, float] = {}
-    for part, (others, found) in holders.items():
-        if found > 1:
-            n = found + others * weight
-            share = found / n
-            sure[part] = (share + 1.92 / n - 1.96 * np.sqrt(share * (1 - share) / n + 0.96 / n**2)) / (1 + 3.84 / n)
-    ranked = {word: max(sure.get(part, 0.0) for part in _parts(word)) for i in np.flatnonzero(toxic) for word in texts[i]}
-    least = LEAST_SURE * max(ranked.values(), default=0.0)
-    best = sorted((word for word in ranked if ranked[word] > max(0.5, least)), key=lambda w: (-ranked[w], w))[: 20 * most]
-    chosen: list[str] = []
-    if best:
-        close = Landmarks(best).alike(best)
-        free = np.ones(len(best), bool)
-        for i in range(len(best)):
-            if free[i] and len(chosen) < most:
-                chosen.append(best[i])
-                free &= close[i] < 0.6
-    return chosen
+    number: dict[str, int] = {}
+    held = {
+        i: np.array([number.setdefault(part, len(number)) for part in sorted({part for word in texts[i] for part in _parts(word)})], np.int32)
+        for i in np.flatnonzero(toxic).tolist()
+    }
+    clean = np.flatnonzero(~toxic).tolist()
+    others = np.zeros(len(number))
+    for i in clean:
+        others[list({number[part] for word in texts[i] for part in _parts(word) if part in number})] += 1
+    toxic_words, other_words = Counter(w for i in held for w in texts[i]), Counter(w for i in clean for w in texts[i])
+    names, free = list(number), np.ones(len(number), bool)
+    chosen: dict[str, None] = {}
+    for settle, least in ((True, 0.5), (False, SURE)):
+        left = dict(held)
+        while left and (settle or len(chosen) < most):
+            found = np.bincount(np.concatenate(list(left.values())), minlength=len(number))
+            sure = _surely_toxic(found, others * len(left) / max(1, len(clean))) * free
+            best = int(sure.argmax()) if len(sure) else 0
+            if not len(sure) or sure[best] <= least:
+                break
+            words = _with_part(names[best], toxic_words, other_words)
+            chosen.update(dict.fromkeys(words))
+            # Other parts of these words tell nothing new.
+            free[[number[part] for word in words for part in _parts(word) if part in number]] = False
+            if settle:
+                left = {i: own for i, own in left.items() if best not in own}
+    return list(chosen)
 
 
 def train(texts: list[list[str]], toxic: np.ndarray) -> Model:

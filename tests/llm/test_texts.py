@@ -122,3 +122,26 @@ def test_toxicity_on_held_out_and_altered_insults(spark, corpus):
     assert scores[400].predicted == 1 and scores[401].score == scores[402].score < 0.3
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.predicted for r in toxicity.toxicity_scores(corpus(["a", None]), none).collect()} == {0}
+
+
+def test_insults_of_a_small_group_are_found():
+    rng = random.Random(10)
+    texts, toxic, small = [], [], []
+    for i in range(1600):
+        # One text in twelve is of the small group, and one toxic text in nine.
+        few = i % 12 == 0
+        words = ["".join(rng.choice("xyzuvw" if few else "aeiolnrst") for _ in range(rng.randint(2, 8))) for _ in range(30)]
+        toxic.append(i % 4 == 0 if not few else i % 48 == 0)
+        small.append(few)
+        if toxic[-1]:
+            words[3] = "quobbel" + rng.choice(["ka", "mi", "po"]) if few else "grumblefink"
+        elif few and i % 5 == 0:
+            words[3] = "quobbel"
+        texts.append(words)
+    toxic, small = np.array(toxic), np.array(small)
+    learned = np.arange(1600) % 5 < 3
+    model = toxicity.train([t for t, known in zip(texts, learned, strict=True) if known], toxic[learned])
+    found = model.scores(toxicity.TextKernel(model.words).describe(texts)) >= toxicity.TOXIC
+    for group in (small, ~small):
+        assert found[group & toxic & ~learned].mean() >= 0.9
+        assert found[group & ~toxic & ~learned].mean() <= 0.1
