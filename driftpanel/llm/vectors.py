@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a forest of random projection trees.
 
 Every tree halves the vectors again and again at the median of a random direction; vectors
-close to a cut go to both sides. Only vectors that share a leaf are compared, and each pair
+close to a cut go to both sides. A cut evades a crowd of near copies, and a node that is little
+but such a crowd stays whole. Only vectors that share a leaf are compared, and each pair
 counts in the first leaf it shares, so nothing is compared twice and no pair is written out.
 """
 
@@ -24,6 +25,8 @@ SIMILAR = 0.98
 TREES = 8
 # Vectors go to both sides of a cut when within this part of the node's spread.
 SPILL = 0.1
+# No cut has more than this part of the node's vectors so close to it.
+CROWD = 0.25
 LEAF = 250
 # Trees are fitted on at most so many vectors, with at least so many for each leaf.
 SAMPLE, SAMPLE_LEAF = 20_000, 8
@@ -51,12 +54,30 @@ class Forest:
         return row, node
 
 
+def _cut(along: np.ndarray, least: float) -> tuple[float, float]:
+    """Cut and spill width for a node's places along a direction; an infinite cut parts nothing.
+
+    The cut is the median, or if that is crowded the least crowded place of the middle.
+    """
+    places, width = np.sort(along), max(SPILL * along.std(), least)
+    size = len(places)
+    middle = places[int(0.3 * size) : int(0.7 * size) + 1]
+    for cuts in (np.array([np.median(places)]), middle):
+        crowd = np.searchsorted(places, cuts + width, side="right") - np.searchsorted(places, cuts - width)
+        best = int(crowd.argmin())
+        if crowd[best] <= max(1, CROWD * size):
+            return float(cuts[best]), width
+    return np.inf, 0.0
+
+
 def fit_forest(sample: np.ndarray, count: int) -> Forest:
     """A forest for ``count`` vectors, its cuts taken from a sample of them (unit vectors)."""
     leaves = max(1.0, min(count / LEAF, len(sample) / SAMPLE_LEAF))
     depth = int(np.log2(leaves))
     directions = np.random.default_rng(53).normal(size=(TREES, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+    # Similar vectors lie about twice this far apart along a random direction.
+    least = np.sqrt((2 - 2 * SIMILAR) / sample.shape[1]) / 2
     cuts, widths = np.zeros((TREES, 2 << depth)), np.zeros((TREES, 2 << depth))
     for tree in range(TREES):
         held = {1: np.arange(len(sample))}
@@ -65,8 +86,7 @@ def fit_forest(sample: np.ndarray, count: int) -> Forest:
             below = {}
             for node, rows in held.items():
                 if len(rows):
-                    cuts[tree, node] = np.median(along[rows])
-                    widths[tree, node] = SPILL * along[rows].std()
+                    cuts[tree, node], widths[tree, node] = _cut(along[rows], least)
                 below[2 * node] = rows[along[rows] <= cuts[tree, node]]
                 below[2 * node + 1] = rows[along[rows] > cuts[tree, node]]
             held = below

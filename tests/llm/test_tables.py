@@ -109,6 +109,24 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906)) and len(got) == len(rows)
 
 
+def test_near_copies_meet_when_a_third_of_all_vectors_are_alike():
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(20_000, 64))
+    points[:6_600] = points[0] + 0.12 * rng.normal(size=(6_600, 64))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    forest, some = vectors.fit_forest(units, 1_000_000), units[:400]
+    met = np.zeros((400, 400), bool)
+    for tree in range(vectors.TREES):
+        row, leaf = forest.leaves(some, tree)
+        for own in np.unique(leaf):
+            met[np.ix_(row[leaf == own], row[leaf == own])] = True
+    similar = some @ some.T >= vectors.SIMILAR
+    assert similar.mean() > 0.5 and met[similar].mean() >= 0.99
+    # Vectors that are unlike each other are still parted.
+    _, leaf = forest.leaves(units[10_000:], 0)
+    assert np.bincount(leaf).max() < 1_000
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     for _, function in corpus_pipeline.STAGES[:-1]:
