@@ -3,7 +3,8 @@
 The density of a DOM node is its characters per tag, lowered as more of them are link text.
 The node whose children's densities sum highest heads the main text; it is widened to a parent
 for as long as that parent is at least as dense as the whole body. Navigation, forms, notices
-and the like, told by tag, role or class, take no part and never reach the result.
+and the like, told by tag, role or class, take no part and never reach the result, but a layout
+element that wraps the main text doesn't hide it.
 """
 
 from __future__ import annotations
@@ -19,18 +20,29 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 HIDDEN = frozenset(
-    "aside button canvas dialog footer form head iframe input menu nav noscript object option script select style svg template textarea title video audio".split()
+    "aside button canvas dialog footer head iframe input menu nav noscript object option script select style svg template textarea title video audio".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Words in class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|popup|modal|overlay|newsletter|subscribe|subscription"
-    r"|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|toolbar|pagination|pager|share|sharing|social|related|recommended"
-    r"|comments?|commentlist|comment-\w+|disqus|respond|replies|reply|login|search|skip|complementary|contentinfo|alert|alertdialog)(?:$|[\s_-])",
-    re.IGNORECASE,
+# A name in class, id or role marks page furniture when all its parts are such words or say where
+# it stands: "site-footer" does, "has-sidebar" and "tag-search" don't.
+PLACE = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|bar|box|area|list|links?|buttons?|items?|form|widget|section|wrap|wrapper|container|block|icons?|posts?|articles?)"
+# Text that is no article, however long it is.
+FOREIGN = (
+    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|notices?|gdpr|popup|newsletter|subscribe|subscription|breadcrumbs?|footer"
+    r"|pagination|pager|related|recommended|comments?|commentlist|disqus|respond|replies|reply|login|contentinfo|alert|alertdialog)"
 )
+# Parts of a layout, which now and then wrap the article.
+LAYOUT = r"(?:modal|overlay|sidebar|side-bar|menu|nav|navbar|navigation|masthead|toolbar|share|sharing|social|search|skip|complementary)"
+
+
+def _names(words: str) -> re.Pattern[str]:
+    part = f"(?:{PLACE}|{FOREIGN}|{LAYOUT})"
+    return re.compile(rf"(?<!\S)(?:{part}[_-]+)*{words}(?:[_-]+(?:{part}|\d+))*(?!\S)", re.IGNORECASE)
+
+
+FOREIGN_NAME, LAYOUT_NAME = _names(FOREIGN), _names(LAYOUT)
 # A start tag that ends an open element of these kinds, looked for above the nearest container.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -48,6 +60,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends, self.hidden = ["root"], [ROOT], [0], [False]
+        # Layout elements, hidden unless they turn out to wrap the main text.
+        self.layout: set[int] = set()
         self.open = [ROOT]
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []
@@ -55,6 +69,26 @@ class Page(HTMLParser):
         self.close()
         while self.open:
             self.ends[self.open.pop()] = len(self.tags)
+        self._hide_layout()
+
+    def _hide_layout(self) -> None:
+        """Hide layout elements but those with a main element or most of the unlinked text."""
+        if not self.layout:
+            return
+        size = [0] * len(self.tags)
+        linked = [False] * len(self.tags)
+        for node in range(1, len(self.tags)):
+            linked[node] = linked[self.parents[node]] or self.tags[node] == "a"
+        for node, _, text in self.texts:
+            if not self.hidden[node] and not linked[node]:
+                size[node] += len(text.strip())
+        holds = [tag == "main" and not hidden for tag, hidden in zip(self.tags, self.hidden, strict=True)]
+        for node in range(len(self.tags) - 1, ROOT, -1):
+            size[self.parents[node]] += size[node]
+            holds[self.parents[node]] |= holds[node]
+        for node in range(1, len(self.tags)):
+            furniture = node in self.layout and not holds[node] and 2 * size[node] <= size[ROOT]
+            self.hidden[node] = self.hidden[node] or self.hidden[self.parents[node]] or furniture
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
@@ -74,8 +108,11 @@ class Page(HTMLParser):
         parent = self.open[-1]
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
         outside = tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open)
-        hides = tag in HIDDEN or outside or (bool(names) and tag not in ("html", "body") and FURNITURE.search(names) is not None)
+        named = bool(names) and tag not in ("html", "body")
+        hides = tag in HIDDEN or (named and FOREIGN_NAME.search(names) is not None)
         hides = hides or any(key == "hidden" for key, _ in attrs)
+        if tag == "form" or outside or (named and tag not in ("article", "main") and LAYOUT_NAME.search(names)):
+            self.layout.add(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(len(self.tags))

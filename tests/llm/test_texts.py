@@ -86,6 +86,20 @@ def test_page_text_is_the_article_alone(spark):
     assert got[3].n_chars == len(html_text.main_text(PAGE))
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        '<div class="content has-sidebar">{}</div>', '<article class="post tag-search">{}</article>', '<article class="category-social">{}</article>',
+        "<form action=/>{}</form>", '<div id="overlay"><main>{}</main></div>', '<div class="search"><article>{}</article></div>',
+    ],
+)
+def test_wrappers_do_not_hide_the_article(wrapped):
+    article = "<p>First paragraph of the story, long enough.</p><p>Second paragraph of the story.</p>"
+    around = '<div class="site-nav">Go to <a href=a>One</a></div>{}<div class="comments-area"><p>{}</p></div>'
+    page = "<html><body>" + around.format(wrapped.format(article), "I liked it very much. " * 20) + "</body></html>"
+    assert html_text.main_text(page) == "First paragraph of the story, long enough.\n\nSecond paragraph of the story."
+
+
 def test_fingerprints_follow_edits(spark, corpus):
     rng = random.Random(8)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(6)]
