@@ -18,11 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftpanel.llm.components import pair_blocks
 from driftpanel.session import stage
 
 SLOTS = 128
-# Slots of one band: documents that agree in a whole band are compared.
-BAND_DIGITS = 8
+# Slots of one band: documents that agree in a whole band are compared. With 18 bands of 7, that
+# finds 92 % of the pairs that agree in three quarters of their slots.
+BAND_DIGITS = 7
+# Bands shared by more fingerprints than FEW are compared as blocks of about BLOCK.
+FEW, BLOCK = 20, 2_000
 SIMILAR = 0.75
 GROUP_CHARACTERS = 5_000_000
 STEPS_TOGETHER = 4096
@@ -175,20 +179,45 @@ def neighbour_fingerprints(documents: DataFrame) -> DataFrame:
     return walked.where("edge is null").drop("text", "edge").union(wrapped.mapInArrow(close, COMPARED))
 
 
+def _first_alike(table: pa.Table) -> pa.Table:
+    """For the fingerprints of one group the smallest node before each that is alike."""
+    table = table.sort_by("node")
+    nodes = table.column("node").to_numpy()
+    codes = np.frombuffer("".join(table.column("fingerprint").to_pylist()).encode(), np.uint8).reshape(-1, SLOTS)
+    digits = np.where(codes < 58, codes - 48, codes - 87)
+    # One column per slot and digit: products count the slots that agree.
+    marks = np.zeros((len(nodes), SLOTS, 16), np.float32)
+    np.put_along_axis(marks, digits[:, :, None].astype(np.int64), 1, axis=2)
+    marks = marks.reshape(len(nodes), -1)
+    own, near = [], []
+    for start in range(0, len(nodes), 1000):
+        alike = np.tril(marks[start : start + 1000] @ marks.T >= SIMILAR * SLOTS, start - 1)
+        found = np.flatnonzero(alike.any(axis=1))
+        own.append(nodes[start + found])
+        near.append(nodes[alike[found].argmax(axis=1)])
+    return pa.table({"node": np.concatenate(own), "near": np.concatenate(near)})
+
+
 def near_document(prints: DataFrame) -> DataFrame:
-    """``prints`` with ``near_doc``: the smallest other doc_id found to be alike, or NULL.
+    """``prints`` with ``near_doc``: the smallest doc_id before its own found to be alike, or NULL.
 
-    Documents that agree in one band of slots are compared with the band's smallest doc_id,
-    which keeps large groups of copies linear, and count as alike from ``SIMILAR`` on.
+    All documents that agree in one band of slots are compared, equal fingerprints once, and
+    count as alike from ``SIMILAR`` on.
     """
+    classes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
     bands = [F.struct(F.lit(i).alias("band"), F.substring("fingerprint", i * BAND_DIGITS + 1, BAND_DIGITS).alias("digits")) for i in range(SLOTS // BAND_DIGITS)]
-    banded = prints.select("doc_id", F.explode(F.array(*bands)).alias("b")).select("doc_id", F.xxhash64("b.band", "b.digits").alias("key"))
-    heads = banded.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").select("key", "head")
-    pairs = banded.join(heads, "key").where("doc_id != head").select("doc_id", "head").distinct()
-    sides = pairs.join(prints.select("doc_id", "fingerprint"), "doc_id")
-    sides = sides.join(prints.select(F.col("doc_id").alias("head"), F.col("fingerprint").alias("other")), "head")
-    alike = sides.where(likeness(F.col("fingerprint"), F.col("other")) >= SIMILAR)
-    return prints.join(alike.groupBy("doc_id").agg(F.min("head").alias("near_doc")), "doc_id", "left")
+    banded = classes.select("node", F.explode(F.array(*bands)).alias("b")).select("node", F.xxhash64("b.band", "b.digits").alias("key"))
+    sizes = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stage(banded.join(sizes, "key"), "fingerprint-bands")
+    few = shared.where(F.col("n") <= FEW).select("key", "node")
+    pairs = few.join(few.select("key", F.col("node").alias("near")), "key").where("near < node").select("node", "near").distinct()
+    sides = pairs.join(classes, "node").join(classes.select(F.col("node").alias("near"), F.col("fingerprint").alias("other")), "near")
+    alike = sides.where(likeness(F.col("fingerprint"), F.col("other")) >= SIMILAR).select("node", "near")
+    many = pair_blocks(shared.where(F.col("n") > FEW).join(classes, "node").select("key", "node", "fingerprint"), ["key"], "node", BLOCK)
+    alike = alike.union(many.groupBy("key", "first", "second").applyInArrow(_first_alike, "node long, near long"))
+    nearest = classes.join(alike.groupBy("node").agg(F.min("near").alias("near")), "node", "left")
+    own = F.when(F.col("doc_id") != F.col("node"), F.col("node"))
+    return prints.join(nearest, "fingerprint").withColumn("near_doc", F.least(own, "near")).select(*prints.columns, "near_doc")
 
 
 def document_fingerprints(documents: DataFrame) -> DataFrame:

@@ -118,6 +118,21 @@ def test_fingerprints_follow_edits(spark, corpus):
     assert fingerprints.document_fingerprints(corpus([])).count() == 0
 
 
+def test_near_document_is_found_behind_a_loosely_similar_one(spark):
+    rng = np.random.default_rng(11)
+    rows = rng.integers(0, 16, (60, fingerprints.SLOTS), np.uint8)
+    # All share just the first band, as texts on one template do; each odd one is a close copy of
+    # the one before.
+    rows[:, :8] = 3
+    rows[1::2] = rows[::2]
+    rows[1::2, 10::4] = 15 - rows[1::2, 10::4]
+    for count in (10, 60):
+        prints = spark.createDataFrame(list(enumerate(fingerprints._hex(rows[:count]))), "doc_id long, fingerprint string")
+        got = {r.doc_id: r.near_doc for r in fingerprints.near_document(prints).collect()}
+        assert got == {i: i - 1 if i % 2 else None for i in range(count)}
+    assert 1 - (1 - 0.75**fingerprints.BAND_DIGITS) ** (fingerprints.SLOTS // fingerprints.BAND_DIGITS) >= 0.9
+
+
 def test_toxicity_on_held_out_and_altered_insults(spark, corpus):
     rng = random.Random(9)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(300)]
