@@ -79,15 +79,16 @@ def text_chunks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, place int, size int, digest long")
 
 
-def repeated_spans(repeats: list[dict]) -> list[tuple[int, int, int]]:
-    """Start, end and first holder of each passage, from a text's repeated chunks."""
-    spans: list[list[int]] = []
+def repeated_spans(repeats: list[dict]) -> list[tuple[int, int, set[int]]]:
+    """Start, end and the first holders of all chunks of each passage, from a text's repeated chunks."""
+    spans: list[tuple[int, int, set[int]]] = []
     for r in sorted(repeats, key=lambda r: r["place"]):
         if spans and spans[-1][1] == r["place"]:
-            spans[-1][1] += r["size"]
+            start, end, holders = spans[-1]
+            spans[-1] = (start, end + r["size"], holders | {r["holder"]})
         else:
-            spans.append([r["place"], r["place"] + r["size"], r["holder"]])
-    return [(a, b, holder) for a, b, holder in spans if b - a >= LEAST_PASSAGE]
+            spans.append((r["place"], r["place"] + r["size"], {r["holder"]}))
+    return [span for span in spans if span[1] - span[0] >= LEAST_PASSAGE]
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 texts.append(whole)
                 sizes.append(sum(b - a for a, b, _ in spans))
                 places.append([{"start": a, "end": b} for a, b, _ in spans])
-                holders.append(sorted({holder for _, _, holder in spans}))
+                holders.append(sorted(set().union(*(found for _, _, found in spans))))
             columns = {name: batch.column(name) for name in batch.schema.names if name != "repeats"}
             columns |= {"text": pa.array(texts, pa.string()), "n_removed": pa.array(sizes, pa.int64())}
             columns |= {"removed": pa.array(places, layout), "first_docs": pa.array(holders, pa.list_(pa.int64()))}

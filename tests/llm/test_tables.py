@@ -61,6 +61,11 @@ def test_passages_go_from_later_documents_only(corpus):
     assert passages.repeated_passages(corpus([])).count() == 0
 
 
+def test_a_passage_names_the_holders_of_all_its_chunks():
+    chunks = [{"place": 0, "size": 30, "holder": 1}, {"place": 30, "size": 90, "holder": 5}, {"place": 200, "size": 40, "holder": 7}]
+    assert passages.repeated_spans(chunks) == [(0, 120, {1, 5})]
+
+
 def brute_components(texts):
     sets = []
     for text in texts:
