@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftpanel.llm import bpe, fingerprints, html_text, jaccard_join, mixing, passages, sharding, token_files, toxicity, vectors
+from driftpanel.llm import (
+    bpe, fingerprints, html_text, jaccard_join, mixing, packing, passages, sharding, token_files, toxicity, vector_codes, vectors,
+)
 from driftpanel.llm.workers import share_package
 from driftpanel.sources.tables import read_table
 
@@ -16,6 +18,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_vocabulary_path() -> str:
+    """The vocabulary of lower-case words in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     share_package(spark)
     return read_table(spark, folder, name)
@@ -69,3 +76,13 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how alike it is to an edited form and to its neighbour."""
     return fingerprints.document_fingerprints(corpus_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with the error that this makes."""
+    return vector_codes.vector_codes(corpus_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.packed_documents(corpus_table(spark, folder, "documents"), word_vocabulary_path())
