@@ -1,8 +1,9 @@
 """Published layout of a refresh: raw Parquet folder, per-release catalog tables, views, fact table.
 
 Everything a refresh writes lives under one destination folder, with its own catalog database
-whose tables keep their files there too. Every step replaces what it writes, so any step can
-be rerun and a refresh that stopped part-way can simply be run again.
+whose tables keep their files there too. A record beside the tables names the current folder of
+each, so a new process finds them whatever its catalog knows. Every step replaces what it writes, so
+any step can be rerun and a refresh that stopped part-way can simply be run again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from driftpanel.schema import (
     release_suffix,
 )
 from driftpanel.functions.rates import null_safe_total_sql, per_capita_rate_sql
+from driftpanel.plans.record import next_folder, read_record, record_copy
 from driftpanel.session import new_run_folder
 
 RAW_TABLE_PREFIX = "raw_"
@@ -62,6 +64,10 @@ class Destination:
     def raw_path(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def tables_path(self) -> str:
+        return f"{self.root}/tables"
+
     @property
     def build_log_path(self) -> str:
         return f"{self.root}/build_log"
@@ -133,24 +139,57 @@ def read_release_partitions(spark: SparkSession, dest: Destination, label: str |
 # ---- catalog tables ----
 
 
-def replace_table(spark: SparkSession, frame: DataFrame, dest: Destination, name: str, partition: str | None = None) -> None:
-    """Write ``frame`` to a new folder, then let the table of that name point there.
+def replace_table(
+    spark: SparkSession, frame: DataFrame, dest: Destination, name: str, partition: str | None = None, clustered_by: str | None = None
+) -> None:
+    """Replace the rows and schema of a table, optionally partitioned and bucketed by a column.
 
-    A run stopped during the write leaves the table as it was and nothing that is in the way
-    of the next run.
+    The rows go to the one of the table's two folders that is not in use. A run stopped during
+    the write leaves the table as it was and nothing that is in the way of the next run.
     """
-    path = f"{dest.root}/tables/{name}/{uuid.uuid4().hex}"
-    writer = frame.write.partitionBy(partition) if partition else frame.write
-    writer.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {dest.table(name)}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
-    parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
-    spark.sql(f"CREATE TABLE {dest.table(name)} ({columns}) USING parquet{parts} LOCATION '{path}'")
+    folder = next_folder(read_record(spark, dest.tables_path), name)
+    writer = frame.write.format("parquet").mode("overwrite").option("path", f"{dest.tables_path}/{folder}")
     if partition:
+        writer = writer.partitionBy(partition)
+    buckets = None
+    if clustered_by:
+        buckets = bucket_count(spark)
+        writer = writer.bucketBy(buckets, clustered_by).sortBy(clustered_by)
+    arriving = dest.table(f"_arriving_{name}")
+    spark.sql(f"DROP TABLE IF EXISTS {arriving}")
+    writer.saveAsTable(arriving)
+    spark.sql(f"DROP TABLE {arriving}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
+    record_copy(spark, dest.tables_path, name, folder, columns=columns, partition=partition, clustered_by=clustered_by, buckets=buckets)
+    attach_table(spark, dest, name)
+
+
+def attach_table(spark: SparkSession, dest: Destination, name: str) -> None:
+    """Let the catalog's table ``name`` be the copy that the record names."""
+    entry = read_record(spark, dest.tables_path)[name]
+    layout = ""
+    if entry["partition"]:
+        # An insert replaces the partitions it has rows for, whole and at its end.
+        layout = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{entry['partition']}`)"
+    if key := entry["clustered_by"]:
+        layout += f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {entry['buckets']} BUCKETS"
+    spark.sql(f"DROP TABLE IF EXISTS {dest.table(name)}")
+    spark.sql(f"CREATE TABLE {dest.table(name)} ({entry['columns']}) USING parquet{layout} LOCATION '{dest.tables_path}/{entry['folder']}'")
+    if entry["partition"]:
         spark.catalog.recoverPartitions(dest.table(name).replace("`", ""))
     refresh_entry(spark, dest.table(name))
 
 
+def attach_tables(spark: SparkSession, dest: Destination) -> None:
+    """Add the destination's tables that this session's catalog doesn't know, as in a new process."""
+    names = read_record(spark, dest.tables_path)
+    if names:
+        ensure_database(spark, dest)
+    for name in names:
+        if not table_exists(spark, dest.table(name)):
+            attach_table(spark, dest, name)
+
+
 def register_releases(spark: SparkSession, dest: Destination) -> None:
     """Load tables of releases that only the raw folder knows, as after a restart elsewhere."""
     try:
@@ -262,41 +301,44 @@ def create_fact_view(spark: SparkSession, dest: Destination) -> None:
 # ---- fact table ----
 
 
-def _clustered(frame: DataFrame) -> DataFrame:
-    """Range-partition by release and key so each file holds a narrow, sorted key range.
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, so that joins can use the buckets as they are."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    A content hash breaks ties so that a key holding many rows (or NULL keys) still spreads
-    over several tasks; it is deterministic, so a retried task writes the same rows.
+def _clustered(frame: DataFrame, buckets: int) -> DataFrame:
+    """Bring the rows of each release and bucket together, so that few files are written.
+
+    The shuffle is a rebalancing one: small buckets share a task, and one that a common or NULL
+    key makes large is dealt to several.
     """
-    spread = F.xxhash64(*[F.col(c) for c in frame.columns])
-    return frame.repartitionByRange(F.col(RELEASE), F.col(KEY), spread).sortWithinPartitions(RELEASE, KEY)
+    bucketed = frame.withColumn("_bucket", F.pmod(F.hash(KEY), F.lit(buckets)))
+    return bucketed.hint("rebalance", RELEASE, "_bucket").drop("_bucket")
 
 
 def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str] | None = None) -> None:
-    """Store the fact partitioned by release and clustered by county code.
+    """Store the fact partitioned by release and bucketed by county code.
 
-    Without ``releases`` the whole table is replaced; otherwise only those releases'
-    partitions are overwritten and every other partition stays as it was.
+    Without ``releases``, or where no fact is stored yet, the table gets all rows of the fact
+    view; otherwise only those releases' partitions are replaced and every other one stays.
     """
     fact = spark.table(dest.fact_view)
     if releases is None or not table_exists(spark, dest.fact_table):
-        if releases is not None:
-            fact = fact.where(F.col(RELEASE).isin(releases))
-        replace_table(spark, _clustered(fact), dest, FACT, RELEASE)
+        replace_table(spark, _clustered(fact, bucket_count(spark)), dest, FACT, RELEASE, KEY)
         return
-    for label in releases:
-        staged = f"_fact_{uuid.uuid4().hex[:12]}"
-        _clustered(fact.where(F.col(RELEASE) == label)).createOrReplaceTempView(staged)
-        cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS if c != RELEASE)
-        try:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {dest.fact_table} PARTITION ({RELEASE} = '{label}') SELECT {cols} FROM {staged}"
-            )
-        finally:
-            spark.catalog.dropTempView(staged)
+    entry = read_record(spark, dest.tables_path)[FACT]
+    columns = [c for c in FACT_COLUMNS if c != RELEASE]
+    changed = fact.where(F.col(RELEASE).isin(releases)).select(*columns, RELEASE)
+    _clustered(changed, entry["buckets"]).write.insertInto(dest.fact_table, overwrite=True)
     refresh_entry(spark, dest.fact_table)
 
 
 def read_fact_table(spark: SparkSession, dest: Destination) -> DataFrame:
-    """The stored fact in published column order (the partition column moves back to 4th)."""
+    """The stored fact in published column order (the partition column moves back to 4th).
+
+    A destination without a stored fact has no rows.
+    """
+    attach_tables(spark, dest)
+    if not table_exists(spark, dest.fact_table):
+        return spark.createDataFrame([], ", ".join(f"{c} {column_type(c)}" for c in FACT_COLUMNS))
     return spark.table(dest.fact_table).select(*FACT_COLUMNS)

@@ -66,10 +66,14 @@ def build_releases(inputs: Inputs, releases: list[str] | None = None) -> tuple[E
     return extracts, targets, rows
 
 
-def record_builds(spark: SparkSession, extracts: Extracts, dest: Destination, releases: list[str]) -> None:
-    """Remember, per built release, the newest delivery its build has seen."""
+def record_builds(extracts: Extracts, dest: Destination, releases: list[str] | None) -> None:
+    """Remember, per release that a refresh looked at, the newest delivery it has seen.
+
+    That includes releases found to be unusable: they are outstanding again with their next delivery.
+    """
+    files = extracts.inputs.release_files
     seen = (
-        extracts.inputs.release_files.where(F.col("release_label").isin(releases))
+        (files if releases is None else files.where(F.col("release_label").isin(releases)))
         .groupBy("release_label")
         .agg(F.max("delivered_at").alias("built_through"))
         .withColumn(catalog.PARTITION, F.translate("release_label", "-", "_"))
@@ -104,19 +108,20 @@ def refresh(
     """Run the refresh for all usable releases, or only ``releases``, into ``dest``.
 
     With ``releases`` only those releases' raw partitions, tables and fact partitions are
-    replaced. ``stop_after`` ends the run after one of ``STEPS``.
+    replaced; if none of them is usable, nothing is written. ``stop_after`` ends the run after one of ``STEPS``.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
-    catalog.ensure_database(spark, dest)
     extracts, built, rows = build_releases(inputs, releases)
+    if releases is not None and not built:
+        return RefreshResult(dest, [], [], extracts)
+    catalog.ensure_database(spark, dest)
+    catalog.attach_tables(spark, dest)
     if rows is not None:
         catalog.write_release_partitions(rows, dest)
     result = RefreshResult(dest, built, [], extracts)
     if stop_after == "releases":
         return result
-    if releases is not None and not built and catalog.table_exists(spark, dest.fact_table):
-        return result
     result.loaded = [catalog.load_release_table(spark, dest, r) for r in built]
     catalog.register_releases(spark, dest)
     if stop_after == "tables":
@@ -126,13 +131,10 @@ def refresh(
         return result
     if releases is None:
         catalog.write_fact_table(spark, dest)
-    elif built:
+    else:
         catalog.write_fact_table(spark, dest, built)
-    elif not catalog.table_exists(spark, dest.fact_table):
-        catalog.write_fact_table(spark, dest, [])
     # Only now: a run stopped before this point is found to be outstanding and done again.
-    if built:
-        record_builds(spark, extracts, dest, built)
+    record_builds(extracts, dest, releases)
     return result
 
 
@@ -161,13 +163,10 @@ def single_release_rebuild(spark: SparkSession, inputs: Inputs, dest: Destinatio
 
 
 def releases_with_new_deliveries(spark: SparkSession, inputs: Inputs, dest: Destination) -> list[str]:
-    """Releases with a delivery newer than the newest one their last build saw."""
-    log_rows = build_log(spark, dest)
-    # A release never built is compared with the horizon of the newest build.
-    horizon = log_rows.agg(F.max("built_through")).first()[0]
+    """Releases that no refresh has finished with, or that have a delivery newer than it saw."""
     latest = inputs.release_files.groupBy("release_label").agg(F.max("delivered_at").alias("latest"))
-    seen = F.coalesce(F.col("built_through"), F.lit(horizon).cast("timestamp"))
-    stale = latest.join(log_rows, "release_label", "left").where(seen.isNull() | (F.col("latest") > seen))
+    seen = F.col("built_through")
+    stale = latest.join(build_log(spark, dest), "release_label", "left").where(seen.isNull() | (F.col("latest") > seen))
     return sorted(r.release_label for r in stale.select("release_label").collect())
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, RAW_COLUMNS, RELEASE
-from driftpanel.plans import catalog, refresh
+from driftpanel.plans import catalog, record, refresh
 from driftpanel.plans.catalog import Destination
 from driftpanel.plans.publish import publish_releases
 from driftpanel.queries import Layers
@@ -131,6 +131,62 @@ def test_a_correction_survives_a_stop(spark, inputs, expected_fact, stop):
     assert rows(catalog.read_fact_table(spark, dest)) == expected_fact
 
 
+def forget_catalog(spark, dest):
+    """What a new process with an empty catalog knows of a destination: nothing."""
+    spark.sql(f"DROP DATABASE `{dest.database}` CASCADE")
+
+
+def test_new_process_refreshes_one_release_and_keeps_the_others(spark, inputs, expected_fact):
+    dest = Destination.fresh(spark, "test-new-process")
+    refresh.refresh(spark, inputs.delivered_by(DEFAULT_CORRECTION_CUTOFF), dest)
+    forget_catalog(spark, dest)
+    outstanding = refresh.releases_with_new_deliveries(spark, inputs, dest)
+    refresh.refresh(spark, inputs, dest, releases=outstanding)
+    assert rows(catalog.read_fact_table(spark, dest)) == expected_fact
+    forget_catalog(spark, dest)
+    catalog.attach_tables(spark, dest)
+    assert catalog.release_tables(spark, dest) == ["raw_2022_2023", "raw_2023_2024", "raw_2024_2025"]
+    assert rows(catalog.read_fact_table(spark, dest)) == expected_fact
+
+
+def test_replaced_copies_take_the_room_of_two(spark):
+    dest = Destination.fresh(spark, "test-room")
+    catalog.ensure_database(spark, dest)
+    for turn in range(5):
+        catalog.replace_table(spark, spark.range(turn, turn + 2).withColumnRenamed("id", f"n{turn}"), dest, "numbers")
+        assert [r[0] for r in spark.table(dest.table("numbers")).orderBy(f"n{turn}").collect()] == [turn, turn + 1]
+    assert sorted(p.name for p in Path(dest.tables_path.removeprefix("file:") + "/numbers").iterdir()) == ["0", "1"]
+
+
+def test_a_stopped_record_write_leaves_the_copy_before_it(spark):
+    root = Destination.fresh(spark, "test-record").root
+    for folder in ("t/0", "t/1"):
+        record.record_copy(spark, root, "t", folder)
+    newest = Path(root.removeprefix("file:")) / "current-0.json"
+    newest.write_text(newest.read_text()[:20])
+    Path(newest.parent / ".current-0.json.crc").unlink()
+    assert record.read_record(spark, root) == {"t": {"folder": "t/0"}}
+
+
+def test_joining_the_stored_fact_on_its_county_moves_no_fact_rows(spark, inputs):
+    dest = Destination.fresh(spark, "test-buckets")
+    refresh.refresh(spark, inputs, dest)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = catalog.read_fact_table(spark, dest)
+        other = spark.range(100_000).select(F.lpad(F.col("id").cast("string"), 5, "0").alias("code"), "id")
+        plan = stored.join(other, stored["fips_st_cnty"] == other["code"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(code") == 1 and "Exchange hashpartitioning(fips_st_cnty" not in plan
+
+
+def test_unusable_release_writes_nothing_on_a_fresh_destination(spark, inputs):
+    dest = Destination.fresh(spark, "test-nothing")
+    assert refresh.single_release_rebuild(spark, inputs, dest, "2021-2022").count() == 0
+    assert not Path(dest.root.removeprefix("file:")).exists()
+
+
 def test_restart_without_the_catalog_of_the_stopped_process(spark, inputs, expected_fact):
     dest = Destination.fresh(spark, "test-restart-new")
     refresh.refresh(spark, inputs, dest, stop_after="tables")
