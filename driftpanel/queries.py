@@ -433,3 +433,11 @@ def streaming_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     return stream_release_builds(spark, folder, Destination.fresh(spark, "stream"), with_fact=True)
 
+
+def published_release_stream(
+    spark: SparkSession, folder: str, uri: str | None = None, published_through: str = "2024-01-31 00:00:00+00:00"
+) -> DataFrame:
+    """Keeps published releases current while deliveries stream in (default: in a folder of its own)."""
+    from driftpanel.streaming.deliveries import stream_published_releases
+
+    return stream_published_releases(spark, folder, uri or f"{Destination.fresh(spark, 'published').root}/remote", published_through)

@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, RAW_COLUMNS, RELEASE
-from driftpanel.plans import catalog, record, refresh
+from driftpanel.plans import catalog, publish, record, refresh
 from driftpanel.plans.catalog import Destination
 from driftpanel.plans.publish import publish_releases
 from driftpanel.queries import Layers
 from driftpanel.sources.tables import Inputs, read_inputs
-from driftpanel.streaming.deliveries import stream_release_builds
+from driftpanel.streaming.deliveries import deliveries_in_order, stream_published_releases, stream_release_builds, together
 
 
 def rows(df, columns=None):
@@ -228,6 +228,36 @@ def test_publish_writes_one_folder_per_release(spark, inputs, expected_raw):
     assert sorted(p.name for p in Path(remote.removeprefix("file:") + "/raw").iterdir()) == ["2022_2023", "2023_2024", "2024_2025"]
 
 
+def test_a_stopped_publication_leaves_the_copy_before_it(spark, inputs, expected_raw):
+    dest = Destination.fresh(spark, "test-publish-stop")
+    built = refresh.refresh(spark, inputs, dest, stop_after="releases").built
+    remote = f"{dest.root}/remote"
+    publish.publish_releases(spark, dest, built, remote)
+    unwritable = catalog.read_release_partitions(spark, dest, built[0]).withColumn("fips_st_cnty", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish_copy(spark, unwritable, remote, built[0])
+    assert rows(publish.read_published(spark, remote)) == expected_raw
+
+
+def test_stream_replaces_only_published_copies_with_later_deliveries(spark, sample_dir, inputs):
+    remote = f"{Destination.fresh(spark, 'test-publish-stream').root}/remote"
+    through = "2024-01-31 00:00:00+00:00"
+    got = {r.release_label: r for r in stream_published_releases(spark, sample_dir, remote, through).collect()}
+    raw = Layers.of(inputs).raw.groupBy(RELEASE).agg(F.count("*"), F.sum("population")).collect()
+    assert {(r.release_label, r.row_count, r.population_total) for r in got.values()} == {tuple(r) for r in raw}
+    late = {r.release_label for r in inputs.release_files.where(F.col("delivered_at") > F.lit(through).cast("timestamp")).collect()}
+    assert {label for label, r in got.items() if r.updated} == late & set(got) and len(late & set(got)) < len(got)
+    usable = Layers.of(inputs).extracts.usable.where("release_usable").collect()
+    assert all(r.file_ids == sorted(u.file_id for u in usable if u.release_label == label) for label, r in got.items())
+    again = stream_published_releases(spark, sample_dir, remote, through)
+    assert {r.release_label: r for r in again.collect()} == got
+
+
+def test_deliveries_of_one_batch_are_applied_in_order(spark, inputs):
+    steps = together(deliveries_in_order(inputs.release_files))
+    assert len(steps) == 2 and [(f.release_label, f.category) for f in steps[1]][:1] == [("2023-2024", "pop")]
+
+
 def test_stream_in_several_batches_and_restart(spark, sample_dir, expected_raw, expected_fact):
     folder = Path(tempfile.mkdtemp(prefix="driftpanel-stream-"))
     for name in ("extract_lines", "measure_map", "area_codes"):
