@@ -40,6 +40,23 @@ HOT_KEY_ROWS = 1_000_000
 HOT_KEY_SALTS = 64
 
 
+def lines_per_key(narrow: DataFrame) -> DataFrame:
+    """How many hp, hf and pop lines each release has for a county code: ``n_hp``, ``n_hf``, ``n_pop``.
+
+    Counted once (map-side combined) and stored. Lines without a code are counted under NULL.
+    """
+    counts = narrow.groupBy(*PAIR_KEYS).agg(*[F.count(F.when(F.col("category") == c, F.lit(1))).alias(f"n_{c}") for c in CATEGORIES])
+    return stage(counts, "keys")
+
+
+def paired_row_counts(per_key: DataFrame) -> DataFrame:
+    """Rows that pairing gives each release, worked out from ``lines_per_key`` alone."""
+    alone = reduce(lambda a, b: a + b, [F.col(f"n_{c}") for c in CATEGORIES])
+    product = reduce(lambda a, b: a * b, [F.greatest(F.col(f"n_{c}"), F.lit(1)) for c in CATEGORIES])
+    rows = F.sum(F.when(F.col(KEY).isNull(), alone).otherwise(product))
+    return per_key.groupBy("release_label").agg(rows.alias("release_rows"))
+
+
 def pair_categories(
     narrow: DataFrame,
     measures: dict[str, list[str]],
@@ -69,18 +86,8 @@ def pair_categories(
         )
     keyed = {c: f.where(F.col(KEY).isNotNull()) for c, f in frames.items()}
 
-    # Lines per key and category (map-side combined), staged once: it is the key set of the
-    # plain path and the list of hot keys of the salted one.
-    counts = reduce(
-        lambda a, b: a.unionByName(b),
-        [f.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("_n")).withColumn("_category", F.lit(c)) for c, f in keyed.items()],
-    )
-    per_key = stage(
-        counts.groupBy(*PAIR_KEYS).agg(
-            *[F.coalesce(F.sum(F.when(F.col("_category") == c, F.col("_n"))), F.lit(0)).alias(f"_n_{c}") for c in CATEGORIES]
-        ),
-        "keys",
-    )
+    # The key set of the plain path, and the list of hot keys of the salted one.
+    per_key = lines_per_key(narrow).where(F.col(KEY).isNotNull()).withColumnsRenamed({f"n_{c}": f"_n_{c}" for c in CATEGORIES})
     product = reduce(lambda a, b: a * b, [F.greatest(F.col(f"_n_{c}"), F.lit(1)).cast("double") for c in CATEGORIES])
     hot = per_key.where(product >= hot_rows)
     unkeyed = reduce(
@@ -132,6 +139,28 @@ def raw_release_rows(paired: DataFrame) -> DataFrame:
     return paired.select(*cols)
 
 
+def split_attributes(narrow: DataFrame, measures: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The professions lines as two tables with the key in both: geography labels, and measures.
+
+    Both read the stored line table, each only its own columns; the extract lines are read once.
+    """
+    lines = narrow.where(F.col("category") == GEOGRAPHY_CATEGORY)
+    return lines.select(*PAIR_KEYS, "line_id", *GEOGRAPHY), lines.select(*PAIR_KEYS, "line_id", *measures)
+
+
+def attach_attributes(rows: DataFrame, attributes: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of ``rows`` with all ``attributes`` rows that have the same ``keys``.
+
+    A row with k matches comes k times, repeated attribute rows included; one without a match, or with
+    a NULL among its keys, comes once with NULL attributes. Rows with a NULL key join on a hash of
+    themselves, so that they spread over all partitions, and never match.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    own = [F.coalesce(F.when(whole, F.col(k)), F.concat(F.lit("\u0000"), F.xxhash64(*rows.columns).cast("string"))).alias(f"_{k}") for k in keys]
+    named = attributes.where(whole).withColumnsRenamed({k: f"_{k}" for k in keys})
+    return rows.select("*", *own).join(named, [f"_{k}" for k in keys], "left").drop(*[f"_{k}" for k in keys])
+
+
 def county_lookup(area_codes: DataFrame) -> DataFrame:
     """County rows of the gazetteer: code, name and state, as stored. Repeats are kept."""
     return area_codes.where(F.col("summary_level") == COUNTY_LEVEL).select(

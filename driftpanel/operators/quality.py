@@ -64,7 +64,8 @@ def malformed_lines(extracts: Extracts) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
-def ingest_audit(extracts: Extracts, raw_rows: DataFrame) -> DataFrame:
+def ingest_audit(extracts: Extracts, release_rows: DataFrame) -> DataFrame:
+    """What was read of each usable file; ``release_rows`` has the built rows of each release."""
     measures = extracts.resolution.where(F.col("kind") == "measure")
     matched = measures.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_wanted"),
@@ -76,12 +77,11 @@ def ingest_audit(extracts: Extracts, raw_rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count(F.when(F.col(KEY).isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("bigint").alias("duplicate_keys"),
     )
-    releases = raw_rows.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("release_rows"))
     files = extracts.usable.select("release_label", "category", "file_id", "header_width", F.col("line_count").alias("line_rows"))
     out = (
         files.join(matched, "file_id", "left")
         .join(keys, "file_id", "left")
-        .join(releases, files["release_label"] == releases[RELEASE], "left")
+        .join(release_rows, "release_label", "left")
     )
     return out.select(
         "release_label",
@@ -98,12 +98,10 @@ def ingest_audit(extracts: Extracts, raw_rows: DataFrame) -> DataFrame:
     )
 
 
-def category_coverage(paired: DataFrame) -> DataFrame:
-    keyed = paired.where(F.col(KEY).isNotNull())
-    per_key = keyed.groupBy("release_label", KEY).agg(
-        *[F.max(F.col(f"{c}_line_id").isNotNull()).alias(f"in_{c}") for c in CATEGORIES]
-    )
-    return per_key.groupBy("release_label", *[f"in_{c}" for c in CATEGORIES]).agg(F.count(F.lit(1)).alias("counties"))
+def category_coverage(per_key: DataFrame) -> DataFrame:
+    """Counties of each release by the categories that have lines for them, from ``lines_per_key``."""
+    keyed = per_key.where(F.col(KEY).isNotNull()).select("release_label", *[(F.col(f"n_{c}") > 0).alias(f"in_{c}") for c in CATEGORIES])
+    return keyed.groupBy("release_label", *[f"in_{c}" for c in CATEGORIES]).agg(F.count(F.lit(1)).alias("counties"))
 
 
 def lookup_duplicates(lookup: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ in this run keeps its earlier partition and table, and still counts in the panel
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftpanel.schema import RELEASE
@@ -38,12 +38,14 @@ STEPS = ("releases", "tables", "views", "fact")
 
 @dataclass
 class RefreshResult:
-    """What a refresh did: releases built, tables loaded and where the output is."""
+    """What a refresh did: releases built, tables loaded, where the output is, and each built
+    release's rows, counted as they were written."""
 
     destination: Destination
     built: list[str]
     loaded: list[str]
     extracts: Extracts
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     def fact(self, spark: SparkSession) -> DataFrame:
         return catalog.read_fact_table(spark, self.destination)
@@ -117,9 +119,12 @@ def refresh(
         return RefreshResult(dest, [], [], extracts)
     catalog.ensure_database(spark, dest)
     catalog.attach_tables(spark, dest)
-    if rows is not None:
-        catalog.write_release_partitions(rows, dest)
     result = RefreshResult(dest, built, [], extracts)
+    if rows is not None:
+        counts = Observation()
+        per_release = [F.count(F.when(F.col(RELEASE) == r, F.lit(1))).alias(r) for r in built]
+        catalog.write_release_partitions(rows.observe(counts, *per_release), dest)
+        result.row_counts = counts.get
     if stop_after == "releases":
         return result
     result.loaded = [catalog.load_release_table(spark, dest, r) for r in built]
@@ -149,7 +154,8 @@ def full_refresh(spark: SparkSession, inputs: Inputs, dest: Destination, stop_af
 def store_audits(spark: SparkSession, result: RefreshResult) -> None:
     """Keep the counts of a refresh in the tables ``ingest_audit`` and ``load_audit``, and log the latter."""
     dest = result.destination
-    read = quality.ingest_audit(result.extracts, catalog.read_release_partitions(spark, dest))
+    written = spark.createDataFrame(list(result.row_counts.items()), "release_label string, release_rows bigint")
+    read = quality.ingest_audit(result.extracts, written)
     catalog.replace_table(spark, read, dest, "ingest_audit")
     catalog.replace_table(spark, catalog.table_sizes(spark, dest, result.loaded), dest, "load_audit")
     for table in spark.table(dest.table("load_audit")).collect():

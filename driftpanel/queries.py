@@ -18,7 +18,7 @@ from driftpanel.operators.corrections import correction_diff as diff_deliveries
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import category_outer_join as outer_join_ids
 from driftpanel.operators.joins import county_lookup as lookup_rows
-from driftpanel.operators.joins import pair_categories, raw_release_rows
+from driftpanel.operators.joins import lines_per_key, pair_categories, paired_row_counts, raw_release_rows
 from driftpanel.operators.panel import access_fact as fact_rows
 from driftpanel.operators.panel import padded_lookup_join as lookup_join
 from driftpanel.operators.panel import per_capita_rates, staging_panel as stack_panel
@@ -249,8 +249,8 @@ def fact_change_log(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CORR
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _layers(spark, folder)
-    return quality.ingest_audit(layers.extracts, layers.raw)
+    extracts = Extracts.of(read_inputs(spark, folder))
+    return quality.ingest_audit(extracts, paired_row_counts(lines_per_key(extracts.narrow_lines())))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +262,7 @@ def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.category_coverage(_layers(spark, folder).paired)
+    return quality.category_coverage(lines_per_key(Extracts.of(read_inputs(spark, folder)).narrow_lines()))
 
 
 def unmatched_counties(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from driftpanel.schema import GEOGRAPHY, GEOGRAPHY_CATEGORY, KEY, PRIMARY_CARE, RAW_COLUMNS, RELEASE, TOTAL
 from driftpanel.functions.rates import null_safe_total
 from driftpanel.functions.text import clean_label, pad_code, strip_space
+from driftpanel.operators import joins
 from driftpanel.operators.extracts import Extracts, cell
 from driftpanel.operators.panel import staging_panel
 from driftpanel.plans import catalog, refresh
@@ -55,9 +56,21 @@ def canonical_rename(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The geography half of the professions lines: release, key and cleaned labels."""
-    geo = _extracts(spark, folder).geography()
-    return geo.select("release_label", KEY, *GEOGRAPHY)
+    """The professions lines split in two: rows of geography labels and rows of measures, by ``half``."""
+    extracts = _extracts(spark, folder)
+    geography, measures = joins.split_attributes(extracts.narrow_lines(), extracts.measures().get(GEOGRAPHY_CATEGORY, []))
+    return geography.withColumn("half", F.lit("geography")).unionByName(measures.withColumn("half", F.lit("measures")), allowMissingColumns=True)
+
+
+def attach_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw release rows paired without geography, to which it is joined afterwards.
+
+    A county code on several professions lines takes the geography of each, so it multiplies twice.
+    """
+    layers = Layers.of(read_inputs(spark, folder))
+    geography, _ = joins.split_attributes(layers.extracts.narrow_lines(), [])
+    bare = layers.paired.drop(*GEOGRAPHY)
+    return joins.raw_release_rows(joins.attach_attributes(bare, geography.drop("line_id"), joins.PAIR_KEYS))
 
 
 def release_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +79,8 @@ def release_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stack_releases(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel stacked from one frame per release, matched by column name."""
-    raw = Layers.of(read_inputs(spark, folder)).raw
-    labels = sorted(r[0] for r in raw.select(RELEASE).distinct().collect())
-    frames = [raw.where(F.col(RELEASE) == label) for label in labels]
-    if not frames:
-        return staging_panel(raw)
-    return staging_panel(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames))
+    """The panel stacked from the stored table of each release, matched by column name."""
+    return staging_panel(catalog_scan(spark, folder))
 
 
 def staging_projection(spark: SparkSession, folder: str) -> DataFrame:

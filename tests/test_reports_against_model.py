@@ -11,6 +11,7 @@ import pytest
 import brute
 from driftpanel.operators import analytics, quality
 from driftpanel.operators.corrections import correction_diff
+from driftpanel.operators.joins import lines_per_key, paired_row_counts
 from driftpanel.queries import Layers
 from driftpanel.sources.header import header_drift
 from driftpanel.sources.tables import read_inputs
@@ -322,7 +323,7 @@ def test_coverage_quarantine_audit(case):
             for i, c in enumerate(("hp", "hf", "pop")):
                 presence[(p["release_label"], p["key"])][i] |= p[c] is not None
     want = Counter((r, *flags) for (r, _), flags in presence.items())
-    df = quality.category_coverage(layers.paired)
+    df = quality.category_coverage(lines_per_key(layers.extracts.narrow_lines()))
     got = Counter((r.release_label, r.in_hp, r.in_hf, r.in_pop) for r in df.collect() for _ in range(r.counties))
     assert got == want
 
@@ -355,7 +356,7 @@ def test_coverage_quarantine_audit(case):
             null_keys=keys.get(None, 0), duplicate_keys=sum(1 for k, n in keys.items() if k is not None and n > 1),
             release_rows=sum(1 for r in raw if r["release_year"] == m["release_label"]),
         ))
-    df = quality.ingest_audit(layers.extracts, layers.raw)
+    df = quality.ingest_audit(layers.extracts, paired_row_counts(lines_per_key(layers.extracts.narrow_lines())))
     assert spark_bag(df) == bag_rows(audit, df.columns)
 
 
