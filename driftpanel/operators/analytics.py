@@ -117,7 +117,7 @@ def rate_deciles(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"),
         F.min(RATE).alias("min_rate"),
         F.max(RATE).alias("max_rate"),
-        F.sum("population").alias("population_total"),
+        F.try_sum("population").alias("population_total"),
     )
 
 
@@ -233,10 +233,10 @@ def state_access_summary(fact: DataFrame) -> DataFrame:
     grouped = fact.where(F.col("state_fips_code").isNotNull()).groupBy("state_fips_code", RELEASE).agg(
         F.countDistinct(KEY).alias("counties"),
         F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("population").alias("population_total"),
-        F.sum(TOTAL).alias("providers_total"),
-        F.sum(F.when(positive, F.col(TOTAL))).alias("_total_pos"),
-        F.sum(F.when(positive, F.col("population"))).alias("_population_pos"),
+        F.try_sum("population").alias("population_total"),
+        F.try_sum(TOTAL).alias("providers_total"),
+        F.try_sum(F.when(positive, F.col(TOTAL))).alias("_total_pos"),
+        F.try_sum(F.when(positive, F.col("population"))).alias("_population_pos"),
         _weighted(UNINSURED).alias("weighted_pct_uninsured"),
         _weighted(POVERTY).alias("weighted_pct_below_poverty"),
     )
@@ -258,10 +258,10 @@ def national_rollup(fact: DataFrame) -> DataFrame:
     rolled = fact.rollup(RELEASE, "state_fips_code").agg(
         F.grouping_id().alias("_level"),
         F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("population").alias("population_total"),
-        F.sum(TOTAL).alias("providers_total"),
-        F.sum(F.when(positive, F.col(TOTAL))).alias("_total_pos"),
-        F.sum(F.when(positive, F.col("population"))).alias("_population_pos"),
+        F.try_sum("population").alias("population_total"),
+        F.try_sum(TOTAL).alias("providers_total"),
+        F.try_sum(F.when(positive, F.col(TOTAL))).alias("_total_pos"),
+        F.try_sum(F.when(positive, F.col("population"))).alias("_population_pos"),
     )
     level = F.when(F.col("_level") == 0, "state").when(F.col("_level") == 1, "release").otherwise("all")
     return rolled.select(
@@ -305,7 +305,7 @@ def state_trend(fact: DataFrame) -> DataFrame:
 def provider_mix_by_state(fact: DataFrame) -> DataFrame:
     kinds = ["primary_care_mds", "primary_care_dos", "nurse_practitioners", "physician_assistants"]
     grouped = fact.where(F.col("state_fips_code").isNotNull()).groupBy("state_fips_code", RELEASE).agg(
-        *[F.coalesce(F.sum(k), F.lit(0)).cast(MEASURE_TYPE).alias(k) for k in kinds]
+        *[F.when(F.count(k) > 0, F.try_sum(k)).otherwise(0).cast(MEASURE_TYPE).alias(k) for k in kinds]
     )
     total = reduce(lambda a, b: a + b, [F.col(k).cast("decimal(35,9)") for k in kinds]).cast(MEASURE_TYPE)
     with_total = grouped.withColumn("total", total)
@@ -328,9 +328,9 @@ FACILITIES = (
 def facility_supply_summary(fact: DataFrame) -> DataFrame:
     positive = F.col("population") > 0
     grouped = fact.where(F.col("state_fips_code").isNotNull()).groupBy("state_fips_code", RELEASE).agg(
-        *[F.sum(c).cast(MEASURE_TYPE).alias(c) for c in FACILITIES],
-        F.sum(F.when(positive, F.coalesce(F.col("hospital_beds"), F.lit(0)))).alias("_beds_pos"),
-        F.sum(F.when(positive, F.col("population"))).alias("_population_pos"),
+        *[F.try_sum(c).cast(MEASURE_TYPE).alias(c) for c in FACILITIES],
+        F.try_sum(F.when(positive, F.coalesce(F.col("hospital_beds"), F.lit(0)))).alias("_beds_pos"),
+        F.try_sum(F.when(positive, F.col("population"))).alias("_population_pos"),
     )
     return grouped.select("state_fips_code", RELEASE, *FACILITIES, _pooled("_beds_pos", "_population_pos").alias("beds_per_10k"))
 
@@ -419,8 +419,8 @@ def provider_gap_to_target(fact: DataFrame, target_rate: float | None = None) ->
     if target_rate is None:
         national = fact.groupBy(RELEASE).agg(
             per_capita_rate(
-                "(SUM(CASE WHEN population > 0 THEN total_primary_care_providers END))",
-                "(SUM(CASE WHEN population > 0 THEN population END))",
+                "(TRY_SUM(CASE WHEN population > 0 THEN total_primary_care_providers END))",
+                "(TRY_SUM(CASE WHEN population > 0 THEN population END))",
             ).alias("target_rate")
         )
         # One row per release.

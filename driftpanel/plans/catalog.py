@@ -325,11 +325,18 @@ def write_fact_table(spark: SparkSession, dest: Destination, releases: list[str]
     fact = spark.table(dest.fact_view)
     if releases is None or not table_exists(spark, dest.fact_table):
         replace_table(spark, _clustered(fact, bucket_count(spark)), dest, FACT, RELEASE, KEY)
+    else:
+        store_fact_rows(spark, dest, fact.where(F.col(RELEASE).isin(releases)))
+
+
+def store_fact_rows(spark: SparkSession, dest: Destination, fact: DataFrame) -> None:
+    """Put rows into the stored fact, in place of all it had of the same releases."""
+    if not table_exists(spark, dest.fact_table):
+        replace_table(spark, _clustered(fact, bucket_count(spark)), dest, FACT, RELEASE, KEY)
         return
-    entry = read_record(spark, dest.tables_path)[FACT]
+    buckets = read_record(spark, dest.tables_path)[FACT]["buckets"]
     columns = [c for c in FACT_COLUMNS if c != RELEASE]
-    changed = fact.where(F.col(RELEASE).isin(releases)).select(*columns, RELEASE)
-    _clustered(changed, entry["buckets"]).write.insertInto(dest.fact_table, overwrite=True)
+    _clustered(fact.select(*columns, RELEASE), buckets).write.insertInto(dest.fact_table, overwrite=True)
     refresh_entry(spark, dest.fact_table)
 
 

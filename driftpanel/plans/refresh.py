@@ -189,10 +189,10 @@ def late_correction_refresh(spark: SparkSession, inputs: Inputs, dest: Destinati
 HISTORY_SCHEMA = "run_date date, release_label string, new_files bigint, action string, raw_rows bigint, fact_rows bigint"
 
 
-def refresh_day(spark: SparkSession, inputs: Inputs, dest: Destination, day: date) -> None:
+def refresh_day(spark: SparkSession, inputs: Inputs, dest: Destination, day: date) -> list[str]:
     """The scheduled refresh of ``day``: rebuild the releases with a delivery on it, and log it.
 
-    Running a day again replaces its log entries along with its output.
+    Returns the releases that were built. Running a day again replaces its log entries along with its output.
     """
     known = inputs.delivered_through(day)
     new = known.release_files.groupBy("release_label").agg(F.count(F.when(delivery_day(known.release_files) == F.lit(day), 1)).alias("n"))
@@ -208,6 +208,7 @@ def refresh_day(spark: SparkSession, inputs: Inputs, dest: Destination, day: dat
     spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("run_date").parquet(dest.history_path)
+    return built
 
 
 def replay_deliveries(spark: SparkSession, inputs: Inputs, dest: Destination) -> DataFrame:

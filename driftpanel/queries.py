@@ -22,7 +22,7 @@ from driftpanel.operators.joins import lines_per_key, pair_categories, paired_ro
 from driftpanel.operators.panel import access_fact as fact_rows
 from driftpanel.operators.panel import padded_lookup_join as lookup_join
 from driftpanel.operators.panel import per_capita_rates, staging_panel as stack_panel
-from driftpanel.plans import catalog, refresh
+from driftpanel.plans import catalog, gate, history, refresh
 from driftpanel.plans.catalog import Destination
 from driftpanel.session import new_run_folder
 from driftpanel.sources.header import RESOLUTION_COLUMNS, header_drift, warn_unresolved
@@ -422,6 +422,16 @@ def yearly_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.replay_deliveries(spark, read_inputs(spark, folder), Destination.fresh(spark, "history"))
 
 
+def fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the fact over all delivery days, with the dates it was valid."""
+    return history.replay_versions(spark, read_inputs(spark, folder), Destination.fresh(spark, "versions"))
+
+
+def gated_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies every delivery to the fact if the rebuilt release passes its checks; one row each."""
+    return gate.gated_refresh(spark, read_inputs(spark, folder), Destination.fresh(spark, "gated"))
+
+
 def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from driftpanel.streaming.deliveries import stream_release_builds
 
