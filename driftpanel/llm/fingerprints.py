@@ -37,8 +37,8 @@ SEED = 29
 
 @lru_cache(maxsize=64)
 def _moves(block: int) -> np.ndarray:
-    """For each step of a block and each character class whether the walk moves on."""
-    return np.random.default_rng([SEED, block]).integers(0, 2, (STEPS_TOGETHER, 256), np.int64)
+    """For each step of a block and each character class whether the walk moves on: 1 MB."""
+    return np.random.default_rng([SEED, block]).integers(0, 2, (STEPS_TOGETHER, 256), np.int64).astype(np.uint8)
 
 
 @lru_cache(maxsize=1)
