@@ -13,7 +13,6 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +20,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from driftpanel.llm.bpe import byte_characters, read_definition
-from driftpanel.llm.pieces import PieceEncoder
-from driftpanel.llm.workers import remembered_alone
+from driftpanel.llm.bpe import read_definition
+from driftpanel.llm.word_codes import spaced_word_codes, text_slices
 from driftpanel.session import new_run_folder, stage
 
 MAGIC = b"IDLEVELS"
@@ -107,22 +104,6 @@ class TokenFile:
             start = end
 
 
-@remembered_alone
-def library_encoder(definition: str) -> PieceEncoder:
-    """An encoder that lets the tokenizers library's model encode new pieces."""
-    tokenizer = Tokenizer.from_str(definition)
-    model = tokenizer.model
-    written = {byte: character for character, byte in byte_characters().items()}
-    special = {t.content: code for code, t in tokenizer.get_added_tokens_decoder().items()}
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        # The model takes each byte of a piece as the character that stands for it.
-        spelled = (piece.encode().decode("latin-1").translate(written) for piece in pieces)
-        return [array("I", [token.id for token in model.tokenize(piece)]).tobytes() for piece in spelled]
-
-    return PieceEncoder(encode, special)
-
-
 def write_token_files(documents: DataFrame, vocabulary_path: str, folder: str, end_id: int = 0) -> DataFrame:
     """Write the ids of every document, each followed by ``end_id``, in ascending doc_id order.
 
@@ -132,33 +113,34 @@ def write_token_files(documents: DataFrame, vocabulary_path: str, folder: str, e
     tasks are listed.
     """
     definition = read_definition(vocabulary_path)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         keys: list[int] = []
         ends: list[int] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             name = f"{root}/{uuid.uuid4().hex}.ids"
             with store.open_output_stream(name) as out:
-                out.write(pack(np.frombuffer(b"".join(held), "<u4"), keys, ends))
+                out.write(pack(np.concatenate(held), keys, ends))
             row = pa.RecordBatch.from_pydict({"path": [name], "first_key": pa.array([keys[0]], pa.int64()), "n_ids": pa.array([size], pa.int64())})
             for part in (keys, ends, held):
                 part.clear()
             return row
 
-        for batch in batches:
-            texts = (t.as_py() or "" for t in batch.column("text"))
-            for key, codes in zip(batch.column("doc_id").to_pylist(), library_encoder(definition).encode(texts), strict=True):
-                if keys and size + len(codes) // 4 >= IDS_PER_FILE:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+            ids, counts = spaced_word_codes(definition).encode(batch.column("text"))
+            last = np.cumsum(counts)
+            coded = np.split(np.insert(ids, last, end_id), last + np.arange(1, len(last) + 1))
+            for key, codes in zip(batch.column("doc_id").to_pylist(), coded[:-1], strict=True):
+                if keys and size + len(codes) > IDS_PER_FILE:
                     yield flush()
                     size = 0
-                held += [codes, end]
-                size += len(codes) // 4 + 1
+                held.append(codes)
+                size += len(codes)
                 keys.append(key)
                 ends.append(size)
         if keys:

@@ -17,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from driftpanel.llm import packing, prefix_trie, vector_codes
-from driftpanel.llm.word_codes import WordCodes
+from driftpanel.llm.word_codes import SpacedWordCodes, WordCodes
 
 ODD_TEXTS = [
     None, "", " ", "a", "x <|endoftext|> Y", "<|EndOfText|>a <|startoftext|>", "İI ΣΑΣ", "é ́x À", "\x00 \x1c b\x1dc \x85 d\xa0e　f",
@@ -30,19 +30,26 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@pytest.fixture(scope="module")
+def byte_vocabulary():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def library_ids(vocabulary, texts):
     return [e.ids for e in Tokenizer.from_file(vocabulary).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-def test_word_codes_match_the_library_and_survive_forgetting(vocabulary, monkeypatch):
+def test_word_codes_match_the_library_and_survive_forgetting(vocabulary, byte_vocabulary, monkeypatch):
     monkeypatch.setattr("driftpanel.llm.word_codes.REMEMBERED", 300)
     rng = random.Random(5)
     texts = ODD_TEXTS + ["".join(rng.choice(" \n\t\x85\xa0aéÉ́bc1'sß<|.,Σ한") for _ in range(rng.randint(0, 60))) for _ in range(2000)]
-    encoder = WordCodes(Tokenizer.from_file(vocabulary))
-    for part in (texts[:900], texts[900:], texts[:900]):
-        ids, counts = encoder.encode(pa.array(part, pa.string()))
-        ends = np.cumsum(counts).tolist()
-        assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == library_ids(vocabulary, part)
+    texts += [" ".join(rng.choice(["ab", "é,", "it's", "x.", "x..", "'s,", "1.", "a\nb", "c,\nd", ",", "ab,c", ""]) for _ in range(9)) for _ in range(900)]
+    for kind, file in ((WordCodes, vocabulary), (SpacedWordCodes, byte_vocabulary)):
+        encoder = kind(Tokenizer.from_file(file))
+        for part in (texts[:900], texts[900:], texts[:900]):
+            ids, counts = encoder.encode(pa.array(part, pa.string()))
+            ends = np.cumsum(counts).tolist()
+            assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == library_ids(file, part)
 
 
 def first_fit(lengths):
