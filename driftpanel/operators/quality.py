@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftpanel.schema import CATEGORIES, KEY, RELEASE, STAGING_MEASURES
-from driftpanel.functions.text import normalize_key, pad_code, quote_count
+from driftpanel.functions.text import normalize_key, pad_code, parse_decimal, quote_count, strip_space, unquote
 from driftpanel.operators.extracts import Extracts, cell
+from driftpanel.sources.manifest import header_names
 from driftpanel.sql import over_layers
 
 
@@ -64,6 +65,32 @@ def malformed_lines(extracts: Extracts) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
+def extract_column_profile(extracts: Extracts) -> DataFrame:
+    """What every column of every usable extract holds, kept or not.
+
+    Cells are first counted by text (map-side combined), so each distinct text is parsed once. A
+    line too short for a column has a blank cell there.
+    """
+    names = header_names(F.col("header_line"))
+    columns = extracts.usable.select("file_id", F.col("line_count").alias("lines"), F.posexplode(names).alias("place", "header"))
+    columns = columns.select("file_id", (F.col("place") + 1).alias("header_position"), "header", "lines")
+    cells = extracts.parsed_lines().select("file_id", F.posexplode("cells").alias("place", "cell"))
+    text = strip_space(unquote(F.col("cell")))
+    texts = cells.select("file_id", (F.col("place") + 1).alias("header_position"), text.alias("text")).where("text != ''")
+    texts = texts.groupBy("file_id", "header_position", "text").agg(F.count(F.lit(1)).alias("n")).withColumn("value", parse_decimal(F.col("text")))
+    found = texts.groupBy("file_id", "header_position").agg(
+        F.sum("n").alias("filled"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("numeric"),
+        F.count(F.lit(1)).alias("distinct"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+    )
+    kept = extracts.resolution.where(F.col("header_position").isNotNull()).groupBy("file_id", "header_position").agg(F.min("canonical_name").alias("kept_as"))
+    filled, numeric = F.coalesce("filled", F.lit(0)), F.coalesce("numeric", F.lit(0))
+    place = ["file_id", "header_position"]
+    return columns.join(found, place, "left").join(kept, place, "left").select(
+        *place, "header", "lines", (F.col("lines") - filled).alias("blank_cells"), numeric.alias("numeric_cells"), (filled - numeric).alias("text_cells"),
+        F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct_values"), "min_value", "max_value", "kept_as",
+    )
+
+
 def ingest_audit(extracts: Extracts, release_rows: DataFrame) -> DataFrame:
     """What was read of each usable file; ``release_rows`` has the built rows of each release."""
     measures = extracts.resolution.where(F.col("kind") == "measure")

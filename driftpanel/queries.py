@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, KEY, STAGING_COLUMNS
-from driftpanel.operators import analytics, counties, quality, stats, years
+from driftpanel.operators import analytics, counties, planning, quality, stats, years
 from driftpanel.operators.corrections import correction_diff as diff_deliveries
 from driftpanel.operators.extracts import Extracts
 from driftpanel.operators.joins import category_outer_join as outer_join_ids
@@ -253,6 +253,10 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ingest_audit(extracts, paired_row_counts(lines_per_key(extracts.narrow_lines())))
 
 
+def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.extract_column_profile(Extracts.of(read_inputs(spark, folder)))
+
+
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_key_report(Extracts.of(read_inputs(spark, folder)))
 
@@ -378,6 +382,10 @@ def provider_gap_to_target(spark: SparkSession, folder: str, target_rate: float
     return analytics.provider_gap_to_target(_fact(spark, folder), target_rate)
 
 
+def safety_net_site_plan(spark: SparkSession, folder: str, sites: int = 100) -> DataFrame:
+    return planning.safety_net_site_plan(_fact(spark, folder), sites)
+
+
 def supply_need_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return stats.supply_need_correlation(_fact(spark, folder))
 
