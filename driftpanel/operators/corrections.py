@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftpanel.schema import KEY
 from driftpanel.functions.text import normalize_key, parse_decimal
-from driftpanel.operators.extracts import Extracts, cell, measure_categories
+from driftpanel.operators.extracts import Extracts, cell, materialize, measure_categories
 from driftpanel.sources.header import file_layouts, resolve_headers
 from driftpanel.sources.manifest import file_status
 from driftpanel.sources.tables import Inputs
@@ -28,9 +28,10 @@ def redelivered_pairs(inputs: Inputs) -> DataFrame:
 
 
 def correction_diff(inputs: Inputs) -> DataFrame:
-    files = redelivered_pairs(inputs)
-    resolution = resolve_headers(files, inputs.measure_map)
-    layouts = file_layouts(resolution).join(F.broadcast(files.select("file_id", "role")), "file_id")
+    # One row per file, or per wanted field of a file: computed once and held as small tables.
+    files = materialize(redelivered_pairs(inputs))
+    resolution = materialize(resolve_headers(files, inputs.measure_map))
+    layouts = materialize(file_layouts(resolution).join(F.broadcast(files.select("file_id", "role")), "file_id"))
     extracts = Extracts(inputs, files, files, resolution, layouts)
     lines = extracts.parsed_lines().withColumn(KEY, normalize_key(cell(KEY)))
 

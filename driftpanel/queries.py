@@ -11,6 +11,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftpanel.schema import DEFAULT_CORRECTION_CUTOFF, FACT_COLUMNS, KEY, STAGING_COLUMNS
 from driftpanel.operators import analytics, counties, planning, quality, stats, years
@@ -173,7 +174,12 @@ def view_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_fact(spark: SparkSession, folder: str) -> DataFrame:
-    dest = _refresh(spark, folder, None, "fact")
+    """Builds the fact from the extracts and stores it alone, without the layers before it."""
+    dest = Destination.fresh(spark, "fact")
+    layers = _layers(spark, folder)
+    layers.extracts.warn()
+    catalog.ensure_database(spark, dest)
+    catalog.store_fact_rows(spark, dest, fact_rows(layers.panel, layers.inputs.area_codes))
     return catalog.read_fact_table(spark, dest)
 
 
@@ -242,9 +248,11 @@ def per_capita_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_change_log(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CORRECTION_CUTOFF) -> DataFrame:
+    """Fact rows that deliveries after ``cutoff`` changed; only the releases they belong to are built."""
     inputs = read_inputs(spark, folder)
-    before = Layers.of(inputs.delivered_by(cutoff)).fact
-    after = Layers.of(inputs).fact
+    late = inputs.release_files.where(F.col("delivered_at") > F.lit(cutoff).cast("timestamp")).select("release_label").distinct()
+    changed = [r.release_label for r in late.collect()]
+    before, after = (Layers(i, Extracts.of(i).only(changed)).fact for i in (inputs.delivered_by(cutoff), inputs))
     return analytics.fact_change_log(before, after)
 
 
