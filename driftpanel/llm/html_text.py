@@ -1,16 +1,20 @@
 """Main text of web pages by composite text density.
 
 The density of a DOM node is its characters per tag, lowered as more of them are link text.
-The node whose children's densities sum highest heads the main text; it is widened to a parent
-for as long as that parent is at least as dense as the whole body. Navigation, forms, notices
-and the like, told by tag, role or class, take no part and never reach the result, but a layout
-element that wraps the main text doesn't hide it.
+The node whose children's densities sum highest heads the main text. A page with an article or
+main element is searched inside it, and the text widened while it stays as dense as the whole body.
+On other pages the node is widened to its parent only for further prose there: siblings with paragraphs that are as dense as
+the least dense node between the body and the main text. Navigation, forms, notices and the like,
+told by tag, role, class or mostly linked text, take no part and never reach the result, but a
+layout element that wraps the main text doesn't hide it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import e, log
 
 import pyarrow as pa
@@ -51,6 +55,9 @@ CLOSES = {
 CONTAINERS = frozenset("ul ol dl table body html root article main section div".split())
 # A paragraph can hold these, so they don't end it.
 PHRASING = INLINE | frozenset("button canvas iframe input object script select svg template textarea video audio noscript".split())
+# What prose is made of, and the least part of the main text that a sibling needs to widen it.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+LEAST_PROSE = 0.1
 ROOT = 0
 
 
@@ -63,6 +70,7 @@ class Page(HTMLParser):
         # Layout elements, hidden unless they turn out to wrap the main text.
         self.layout: set[int] = set()
         self.open = [ROOT]
+        self.open_tags: Counter[str] = Counter()
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html)
@@ -92,11 +100,13 @@ class Page(HTMLParser):
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
-            self.ends[self.open.pop()] = len(self.tags)
+            node = self.open.pop()
+            self.ends[node] = len(self.tags)
+            self.open_tags[self.tags[node]] -= 1
 
     def _close_implied(self, tag: str) -> None:
         closes = CLOSES.get(tag, ()) + (() if tag in PHRASING else ("p",))
-        for depth in range(len(self.open) - 1, 0, -1) if closes else ():
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.open_tags[name] for name in closes) else ():
             name = self.tags[self.open[depth]]
             if name in closes:
                 self._close_to(depth)
@@ -107,7 +117,7 @@ class Page(HTMLParser):
         self._close_implied(tag)
         parent = self.open[-1]
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
-        outside = tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open)
+        outside = tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])
         named = bool(names) and tag not in ("html", "body")
         hides = tag in HIDDEN or (named and FOREIGN_NAME.search(names) is not None)
         hides = hides or any(key == "hidden" for key, _ in attrs)
@@ -119,6 +129,7 @@ class Page(HTMLParser):
         self.hidden.append(self.hidden[parent] or hides)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.open_tags[tag] += 1
         if tag == "br":
             self.texts.append((parent, self.block, " "))
         elif tag not in INLINE:
@@ -130,7 +141,7 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             if self.tags[self.open[depth]] == tag:
                 self._close_to(depth)
                 break
@@ -139,8 +150,8 @@ class Page(HTMLParser):
         self.texts.append((self.open[-1], self.block, data))
 
 
-def densities(page: Page) -> list[float]:
-    """Composite text density of every node, hidden text left out."""
+def densities(page: Page) -> tuple[list[float], list[int], list[int]]:
+    """Composite text density, characters and linked characters of every node, hidden text left out."""
     n = len(page.tags)
     chars, linked, tags, links = [0] * n, [0] * n, [1] * n, [0] * n
     for node, _, text in page.texts:
@@ -160,22 +171,53 @@ def densities(page: Page) -> list[float]:
             continue
         base = log(c / max(1, c - lc) * lc + share * c + e)
         out.append(c / t * max(0.0, log(c / max(1, lc) * t / max(1, lt) + 1)) / max(1.0, log(base + e)))
-    return out
+    return out, chars, linked
 
 
 def main_node(page: Page) -> int:
-    """Root of the subtree that holds the main text."""
-    density = densities(page)
+    """Root of the subtree that holds the main text; hides what in it is mostly links."""
+    density, chars, linked = densities(page)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         if not page.hidden[node]:
             sums[page.parents[node]] += density[node]
     body = next((n for n, tag in enumerate(page.tags) if tag == "body"), ROOT)
     articles = [n for n, tag in enumerate(page.tags) if tag in ("article", "main") and not page.hidden[n] and density[n]]
-    top = max(articles, key=lambda n: (density[n] and sums[n], -n)) if articles else body
+    top = max(articles, key=lambda n: (sums[n], -n)) if articles else body
     best = max(range(top, page.ends[top]), key=lambda n: (not page.hidden[n], sums[n], -n))
-    while best != top and (page.parents[best] == top or density[page.parents[best]] >= density[body]):
-        best = page.parents[best]
+    if articles:
+        while best != top and (page.parents[best] == top or density[page.parents[best]] >= density[body]):
+            best = page.parents[best]
+        return best
+    children: dict[int, list[int]] = {}
+    for node in range(body + 1, page.ends[body]):
+        if chars[node] and not page.hidden[node]:
+            children.setdefault(page.parents[node], []).append(node)
+    path = [best]
+    while path[-1] != body:
+        path.append(page.parents[path[-1]])
+    threshold = min(density[n] for n in path)
+
+    written_before = list(accumulate((tag in PROSE for tag in page.tags), initial=0))
+
+    def written(node: int) -> bool:
+        return written_before[page.ends[node]] > written_before[node]
+
+    taken = [best]
+    for parent in path[1:]:
+        others = [n for n in children[parent] if n != best and page.tags[n] not in PROSE]
+        more = sum(chars[n] for n in others if written(n) and 2 * linked[n] <= chars[n] and density[n] >= threshold)
+        if others and more < LEAST_PROSE * chars[best]:
+            break
+        best = parent
+        taken.append(best)
+    for level in taken:
+        parts = children.get(level, [])
+        # Prose in containers of their own: bare text beside them belongs to the page, not to it.
+        contained = chars[level] == chars[body] and not any(page.tags[n] in PROSE for n in parts) and any(written(n) for n in parts)
+        for node in parts:
+            if page.tags[node] not in INLINE | PROSE and (2 * linked[node] > chars[node] or (contained and not written(node))):
+                page.hidden[node : page.ends[node]] = [True] * (page.ends[node] - node)
     return best
 
 

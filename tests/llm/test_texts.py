@@ -100,6 +100,23 @@ def test_wrappers_do_not_hide_the_article(wrapped):
     assert html_text.main_text(page) == "First paragraph of the story, long enough.\n\nSecond paragraph of the story."
 
 
+def test_menus_and_footers_without_names_stay_out():
+    """Pages of plain div elements: density alone tells the article from what stands around it."""
+    story = [f"Paragraph {i} of the story goes on for quite some words, so that it is dense text." for i in range(9)]
+    menu = "<div><ul>" + "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(7)) + "</ul></div>"
+    footer = "<div>Printed and published by the makers of this site, all rights reserved.</div>"
+    whole = "<div><h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in story) + "</div>"
+    parts = "<div><h1>Title</h1>" + "".join("<div>" + "".join(f"<p>{p}</p>" for p in story[i : i + 3]) + "</div>" for i in (0, 3, 6)) + "</div>"
+    loose = "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in story)
+    for article, after in ((whole, footer), (parts, footer), (loose, menu)):
+        for page in (f"<html><body>{menu}{article}{after}</body></html>", f"<body><div>{menu}{article}{after}</div></body>"):
+            assert html_text.main_text(page).split("\n\n") == ["Title", *story]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    assert html_text.main_text("<div>" * 20_000 + "</span>" * 20_000 + "<p>deep") == "deep"
+
+
 def test_fingerprints_follow_edits(spark, corpus):
     rng = random.Random(8)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(6)]
