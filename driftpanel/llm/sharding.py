@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from driftpanel.session import stage
 
-# An order key has 22 bits for the dimension's value, 32 for the group and 8 for the row.
-VALUE_STEPS, GROUP_BITS, ROW_BITS = 1 << 22, 32, 8
-KEY_BITS = 62
+# An order key has 22 bits for the dimension's value and 32 for the group.
+VALUE_STEPS, GROUP_BITS = 1 << 22, 32
+KEY_BITS = 54
+# Rows of one order key, such as equal texts, are told apart by so many bits of their own hash.
+ROW_BITS = 62
 # Each histogram resolves this many further bits of the order key.
 STEP_BITS = 14
 # A cut is exact enough when it misses its share by at most this part of one shard.
@@ -43,6 +45,7 @@ class Node:
     span: float = 0.0
     wanted: float = 0.0
     cut: int = 0
+    row_cut: int = 0
 
 
 def _of_node(nodes: list[Node], value: Callable[[Node], float | int], shards: int, absent: float | int) -> Column:
@@ -52,12 +55,15 @@ def _of_node(nodes: list[Node], value: Callable[[Node], float | int], shards: in
 
 
 def _order_key(nodes: list[Node], shards: int) -> Column:
-    """Position of a row along its node's dimension, as a 62-bit number."""
+    """Position of a row along its node's dimension, as a number of KEY_BITS bits."""
     value = F.element_at("metadata", _of_node(nodes, lambda n: n.dimension + 1, shards, 1))
     span = _of_node(nodes, lambda n: n.span or 1.0, shards, 1.0)
     scaled = F.floor((value - _of_node(nodes, lambda n: n.low, shards, 0.0)) / span * (VALUE_STEPS - 1))
-    row = F.col("row_hash").bitwiseAND((1 << ROW_BITS) - 1)
-    return scaled * (1 << (GROUP_BITS + ROW_BITS)) + F.col("group_hash") * (1 << ROW_BITS) + row
+    return scaled * (1 << GROUP_BITS) + F.col("group_hash")
+
+
+def _row_key() -> Column:
+    return F.col("row_hash").bitwiseAND((1 << ROW_BITS) - 1)
 
 
 def _describe(rows: DataFrame, nodes: list[Node], dimensions: int) -> list[Node]:
@@ -74,12 +80,23 @@ def _describe(rows: DataFrame, nodes: list[Node], dimensions: int) -> list[Node]
 
 
 def _find_cuts(rows: DataFrame, nodes: list[Node], shards: int, shard_bytes: float) -> None:
-    """Find the weighted medians of all nodes of a level, a few bits of the order key at a time."""
-    keyed = rows.select("node", "bytes", _order_key(nodes, shards).alias("key"))
-    shift = KEY_BITS
+    """Find the weighted medians of all nodes of a level, first along the order key.
+
+    Where the rows of a single order key are too many for either side, they are cut by row hash.
+    """
+    keyed = rows.select("node", "bytes", _order_key(nodes, shards).alias("key"), _row_key().alias("row_key"))
+    crowded = _narrow(keyed.select("node", "bytes", "key"), nodes, shards, shard_bytes, KEY_BITS, "cut")
+    if crowded:
+        within = F.col("key") == _of_node(crowded, lambda n: n.cut, shards, -1)
+        _narrow(keyed.where(within).select("node", "bytes", F.col("row_key").alias("key")), crowded, shards, shard_bytes, ROW_BITS, "row_cut")
+
+
+def _narrow(keyed: DataFrame, nodes: list[Node], shards: int, shard_bytes: float, bits: int, cut: str) -> list[Node]:
+    """Set ``cut`` of each node, a few bits of ``key`` at a time; returns nodes that one key keeps from their share."""
+    shift, crowded = bits, []
     while nodes and shift > 0:
         width, shift = min(STEP_BITS, shift), max(0, shift - STEP_BITS)
-        past = F.col("key") - _of_node(nodes, lambda n: n.cut, shards, 0)
+        past = F.col("key") - _of_node(nodes, lambda n: getattr(n, cut), shards, 0)
         step = F.shiftright("past", shift)
         histogram = (
             keyed.where(F.col("node").isin([n.first for n in nodes]))
@@ -101,21 +118,29 @@ def _find_cuts(rows: DataFrame, nodes: list[Node], shards: int, shard_bytes: flo
             step, bytes_there, through, lowest, highest = found[n.first]
             over = through - n.wanted
             under = bytes_there - over
-            if lowest == highest or min(over, under) <= TOLERANCE * shard_bytes:
-                n.cut += (step + (over < under)) << shift
+            if min(over, under) <= TOLERANCE * shard_bytes:
+                setattr(n, cut, getattr(n, cut) + ((step + (over < under)) << shift))
+            elif lowest == highest:
+                setattr(n, cut, getattr(n, cut) + lowest)
+                n.wanted = under
+                crowded.append(n)
             else:
-                n.cut += step << shift
+                setattr(n, cut, getattr(n, cut) + (step << shift))
                 n.wanted = under
                 unsettled.append(n)
         nodes = unsettled
+    return crowded
 
 
-def kd_shards(rows: DataFrame, key: str, size: Column, group: Column, dimensions: list[Column], shards: int) -> DataFrame:
+def kd_shards(
+    rows: DataFrame, key: str, size: Column, group: Column, dimensions: list[Column], shards: int, spread: Column | None = None
+) -> DataFrame:
     """Assign every row of ``rows`` a ``shard`` (0 to shards - 1) and a gapless ``slot`` in it.
 
     ``key`` names a column that identifies a row, ``size`` gives its bytes (1 or more),
     ``group`` a 32-bit number that equal rows share, and ``dimensions`` the metadata to
-    split on, as numbers. NULL metadata counts as 0. An empty table gives no rows; with
+    split on, as numbers; ``spread`` (by default the key) deals the rows of a group that must be
+    divided. NULL metadata counts as 0. An empty table gives no rows; with
     fewer rows than shards some shards stay empty. Repeated rows are kept and numbered.
     Returns ``key``, ``bytes``, ``shard`` and ``slot``.
     """
@@ -124,7 +149,7 @@ def kd_shards(rows: DataFrame, key: str, size: Column, group: Column, dimensions
             F.col(key).alias("key"),
             size.cast("long").alias("bytes"),
             group.cast("long").alias("group_hash"),
-            F.xxhash64(key).alias("row_hash"),
+            F.xxhash64(F.col(key) if spread is None else spread).alias("row_hash"),
             F.array(*[F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions]).alias("metadata"),
         ),
         "shard-rows",
@@ -140,7 +165,8 @@ def kd_shards(rows: DataFrame, key: str, size: Column, group: Column, dimensions
     while level:
         filled = _describe(placed, level, len(dimensions))
         _find_cuts(placed, filled, shards, totals["bytes"] / shards)
-        right = _order_key(filled, shards) >= _of_node(filled, lambda n: n.cut, shards, 1 << KEY_BITS)
+        position, cut = _order_key(filled, shards), _of_node(filled, lambda n: n.cut, shards, 1 << KEY_BITS)
+        right = (position > cut) | ((position == cut) & (_row_key() >= _of_node(filled, lambda n: n.row_cut, shards, 0)))
         moved = F.col("node") + F.when(right, _of_node(filled, lambda n: n.shards // 2, shards, 0)).otherwise(0)
         placed = stage(placed.withColumn("node", moved), "shard-nodes")
         halves = [half for n in filled for half in (Node(n.first, n.shards // 2), Node(n.first + n.shards // 2, n.shards - n.shards // 2))]
@@ -167,14 +193,17 @@ def document_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
     """Shards of a document table by UTF-8 bytes plus 16 per row, for even training input.
 
     Dimensions: text length (logarithm), language and text hash. A NULL text has 0 bytes and
-    the hash of an empty text; a NULL language is one more language.
+    the hash of an empty text; a NULL language is one more language. Rows of a repeated or NULL
+    doc_id are kept, each with a slot of its own.
     """
     text = F.coalesce("text", F.lit(""))
     size, crc = F.octet_length(text) + 16, F.crc32(text.cast("binary"))
     language = F.crc32(F.coalesce("lang", F.lit("")).cast("binary"))
-    placed = documents.select("doc_id", size.cast("long").alias("size"), crc.alias("text_crc32"), language.alias("language"))
+    placed = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", size.cast("long").alias("size"), crc.alias("text_crc32"), language.alias("language"))
     placed = stage(placed, "shard-documents")
-    shard = kd_shards(placed, "doc_id", F.col("size"), F.col("text_crc32"), [F.log("size"), F.col("language"), F.col("text_crc32")], shards)
-    return placed.join(shard, "doc_id").select(
+    dimensions = [F.log("size"), F.col("language"), F.col("text_crc32")]
+    spread = F.coalesce("doc_id", -1 - F.col("row"))
+    shard = kd_shards(placed, "row", F.col("size"), F.col("text_crc32"), dimensions, shards, spread)
+    return placed.join(shard, "row").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -28,6 +28,19 @@ def test_shards_have_even_bytes_and_gapless_slots(corpus):
     assert sharding.document_shards(corpus([]), 7).count() == 0
 
 
+def test_equal_texts_and_repeated_ids_are_dealt_evenly(spark):
+    """A third of the rows have no doc_id, some ids repeat, and all texts are equal."""
+    rows = [(None if i % 3 == 0 else i - i % 50 // 49, "one text", "en") for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = sharding.document_shards(docs).collect()
+    counts = [0] * 40
+    for r in got:
+        counts[r.shard] += 1
+    assert len(got) == 40_000 and len({(r.shard, r.slot) for r in got}) == 40_000
+    assert max(counts) <= 1010 and min(counts) >= 990
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(r[0]) for r in rows)
+
+
 def test_mix_reaches_targets_without_passing_the_cap(spark, corpus):
     docs = corpus(["w " * (i % 9) for i in range(3000)] + [None])
     got = mixing.document_mix(docs).collect()
