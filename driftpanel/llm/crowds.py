@@ -1,4 +1,4 @@
-"""Joins that attach one fact per key although a few keys may hold most of the rows."""
+"""Joins for large tables: with a few keys that hold most rows, or with few rows that match."""
 
 from __future__ import annotations
 
@@ -23,3 +23,23 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, crowd: Column, n_rows: i
     together = rows.join(crowded, same)
     apart = rows.join(crowded, same, "left_anti").join(facts.where(crowd <= limit), same, "left")
     return together.unionByName(apart).drop("fact_key")
+
+
+# Size of the filter that ``among`` broadcasts: 16 MB, in rows of 4 KB.
+FILTER_BITS = 1 << 27
+
+
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``keys``, without shuffling most of the others.
+
+    One bit for the hash of each key makes a filter of fixed size, which drops nearly all other
+    rows where they are read. The more keys there are, the more rows it lets through to the exact
+    join that follows.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = keys.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+    likely = rows.join(F.broadcast(bits), (bucket == F.col("bucket")) & is_set, "left_semi")
+    return likely.join(keys, key, "left_semi")

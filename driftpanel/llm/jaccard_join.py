@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftpanel.llm.components import components, pair_blocks
+from driftpanel.llm.crowds import among
 from driftpanel.llm.hashing import shingle_sets
 from driftpanel.llm.pieces import text_groups
 from driftpanel.session import stage
@@ -42,6 +43,8 @@ GROUPS, FANOUT = 256, 32
 # Rows of a cell that meet in one task are at most twice this many.
 BLOCK = 2_000
 VERIFIED_TOGETHER = 64
+# Shingles of about so many bytes of text are counted together in one worker's memory.
+PART_BYTES = 32_000_000
 
 
 def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,13 +69,13 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
 def shared_counts(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
     """Per document the number of its shingles and of those that another document has too.
 
-    ``sets`` reads ids and shingles from a batch of ``rows``.
+    ``sets`` reads ids and shingles from a batch of ``rows``, which has them in its last column.
 
     Shingles travel packed by ranges of their hash. One that several documents of a batch
     have is sent once, without an owner, so a very common one costs an entry per batch.
     """
-    # Fewer than partitions, as every part reports on all its documents.
-    parts = max(16, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    size = rows.agg(F.sum(F.octet_length(rows.columns[-1]).cast("long"))).first()[0] or 0
+    parts = max(16, size // PART_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,10 +253,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
     counts = stage(shared_counts(documents.select("doc_id", "text"), _grouped), "shingle-counts")
     enough = f"n_shingles > 0 and n_shared * 100 >= n_shingles * {SIMILAR}"
     suspects = counts.where(enough).select("doc_id")
-    sets = stage(shingle_classes(documents.select("doc_id", "text").join(suspects, "doc_id", "left_semi")), "shingle-sets")
+    sets = stage(shingle_classes(among(documents.select("doc_id", "text"), suspects, "doc_id")), "shingle-sets")
     heads = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = stage(sets.select("doc_id", "digest").join(heads, "digest").select("doc_id", "node"), "shingle-classes")
-    single = sets.join(classes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi").select("doc_id", "shingles")
+    single = among(sets.select("doc_id", "shingles"), classes.where("doc_id = node").select("doc_id"), "doc_id")
     suspects = shared_counts(single, _unpacked).where(enough)
     distinct = stage(single.join(suspects, "doc_id").select(F.col("doc_id").alias("node"), "shingles", "n_shingles"), "distinct-sets")
     found = components(similar_links(distinct.select("node", "shingles"), cells(distinct))).withColumnRenamed("component", "linked")

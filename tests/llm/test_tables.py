@@ -9,6 +9,7 @@ import numpy as np
 
 import corpus_pipeline
 from driftpanel.llm import jaccard_join, mixing, passages, sharding, vectors
+from driftpanel.llm.crowds import among
 
 
 def some_words(rng, n):
@@ -74,9 +75,28 @@ def test_passages_go_from_later_documents_only(corpus):
     assert passages.repeated_passages(corpus([])).count() == 0
 
 
-def test_a_passage_names_the_holders_of_all_its_chunks():
-    chunks = [{"place": 0, "size": 30, "holder": 1}, {"place": 30, "size": 90, "holder": 5}, {"place": 200, "size": 40, "holder": 7}]
-    assert passages.repeated_spans(chunks) == [(0, 120, {1, 5})]
+def test_removed_passages_stand_whole_in_an_earlier_document(spark, corpus):
+    """Texts put together from parts of each other, so that neighbouring parts have different holders."""
+    rng = random.Random(12)
+    parts = [" ".join(some_words(rng, rng.choice([6, 12, 40]))) for _ in range(60)]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(200)]
+    got = sorted(passages.remove_repeats(corpus(texts).withColumnRenamed("lang", "repeats")).collect(), key=lambda r: r.doc_id)
+    assert sum(len(r.removed) for r in got) > 100 and {r.repeats for r in got} == {"en"}
+    for r in got:
+        raw = texts[r.doc_id].encode()
+        gone = set()
+        for start, end in r.removed:
+            assert end - start >= passages.LEAST_PASSAGE
+            assert any(raw[start:end].decode() in texts[d] for d in r.first_docs if d < r.doc_id)
+            gone.update(range(start, end))
+        assert r.n_removed == len(gone) and r.text.encode() == bytes(c for i, c in enumerate(raw) if i not in gone)
+
+
+def test_rows_among_keys_are_found_by_filter_and_join(spark):
+    rows = spark.range(-3000, 3000).selectExpr("if(id = 7, null, id) as k", "id as v")
+    keys = spark.range(-9000, 9000, 7).selectExpr("id as k").union(spark.createDataFrame([(None,)], "k long"))
+    wanted = [v for v in range(-3000, 3000) if v % 7 == (-9000) % 7 and v != 7]
+    assert sorted(r.v for r in among(rows, keys, "k").collect()) == wanted
 
 
 def brute_components(texts):
