@@ -256,7 +256,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     sets = stage(shingle_classes(among(documents.select("doc_id", "text"), suspects, "doc_id")), "shingle-sets")
     heads = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = stage(sets.select("doc_id", "digest").join(heads, "digest").select("doc_id", "node"), "shingle-classes")
-    single = among(sets.select("doc_id", "shingles"), classes.where("doc_id = node").select("doc_id"), "doc_id")
+    single = stage(among(sets.select("doc_id", "shingles"), classes.where("doc_id = node").select("doc_id"), "doc_id"), "single-sets")
     suspects = shared_counts(single, _unpacked).where(enough)
     distinct = stage(single.join(suspects, "doc_id").select(F.col("doc_id").alias("node"), "shingles", "n_shingles"), "distinct-sets")
     found = components(similar_links(distinct.select("node", "shingles"), cells(distinct))).withColumnRenamed("component", "linked")
