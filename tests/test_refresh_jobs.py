@@ -273,3 +273,19 @@ def test_stream_in_several_batches_and_restart(spark, sample_dir, expected_raw,
     assert rows(resumed) == expected_raw
     fact_dest = Destination.fresh(spark, "test-stream-fact")
     assert rows(stream_release_builds(spark, str(folder), fact_dest, with_fact=True)) == expected_fact
+
+
+def test_stream_reads_a_manifest_stored_as_a_folder(spark, sample_dir, expected_raw):
+    folder = Path(tempfile.mkdtemp(prefix="driftpanel-stream-"))
+    for name in ("extract_lines", "measure_map", "area_codes"):
+        shutil.copy(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
+    (folder / "release_files.parquet").mkdir()
+    manifest = pq.read_table(f"{sample_dir}/release_files.parquet").sort_by([("delivered_at", "descending")])
+    half = manifest.num_rows // 2
+    pq.write_table(manifest.slice(0, half), folder / "release_files.parquet/part-0.parquet")
+    pq.write_table(manifest.slice(half), folder / "release_files.parquet/part-1.parquet")
+    dest = Destination.fresh(spark, "test-stream-folder")
+    assert rows(stream_release_builds(spark, str(folder), dest, with_fact=False)) == expected_raw
+    pq.write_table(manifest, folder / "release_files.parquet/part-2.parquet")
+    assert rows(stream_release_builds(spark, str(folder), dest, with_fact=False)) == expected_raw
+    assert spark.read.parquet(f"{dest.root}/deliveries").count() == manifest.num_rows
