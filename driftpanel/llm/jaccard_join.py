@@ -66,6 +66,70 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield ids, np.repeat(np.arange(len(some)), list(map(len, some))), np.concatenate(some)
 
 
+def pack_parts(ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Shingles of some documents, a row for each of ``parts`` ranges of their hash.
+
+    ``owner`` ascends. A document's shingles follow each other in a row, so its id is there once, with
+    their number in ``held``. Shingles that several of the documents have come last, without an owner.
+    """
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    repeats = np.concatenate([[False], ranked[1:] == ranked[:-1]])[: len(ranked)]
+    shared = np.zeros(len(hashes), bool)
+    shared[order] = repeats | np.concatenate([repeats[1:], [False]])[: len(ranked)]
+    sizes = np.bincount(owner, minlength=len(ids))
+    known = np.bincount(owner[shared], minlength=len(ids))
+    common = ranked[repeats & ~np.concatenate([[False], repeats[:-1]])[: len(ranked)]]
+    sent = np.concatenate([hashes[~shared], common])
+    holder = np.concatenate([owner[~shared], np.full(len(common), len(ids))])
+    part = (sent * np.uint64(parts) >> np.uint64(HASH_BITS)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part, holder = part[order], holder[order]
+    low = (sent & np.uint64(0xFFFFFFFF)).astype("<u4")[order]
+    starts = np.flatnonzero(np.concatenate([[True], (holder[1:] != holder[:-1]) | (part[1:] != part[:-1])])[: len(sent)])
+    held = np.diff(np.append(starts, len(sent))).astype("<u4")
+    holders, owned = np.append(ids, 0).astype("<i8")[holder[starts]], holder[starts] < len(ids)
+    cuts = np.searchsorted(part, np.arange(parts + 1))
+    runs = np.searchsorted(part[starts], np.arange(parts + 1))
+    home = int(ids[0]) % parts
+    filled = [p for p in range(parts) if cuts[p] < cuts[p + 1] or p == home]
+    here = [p == home for p in filled]
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array(filled, pa.int32()),
+        "hashes": [low[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
+        "holders": [holders[runs[p] : runs[p + 1]].tobytes() for p in filled],
+        "held": [held[runs[p] : runs[p + 1]].tobytes() for p in filled],
+        "owned": [owned[runs[p] : runs[p + 1]].tobytes() for p in filled],
+        "doc_ids": [ids.astype("<i8").tobytes() if h else b"" for h in here],
+        "sizes": [sizes.astype("<i8").tobytes() if h else b"" for h in here],
+        "known": [known.astype("<i8").tobytes() if h else b"" for h in here],
+    })
+
+
+def count_part(table: pa.Table) -> pa.Table:
+    """Counts for one range of hashes: per document its shingles, and those that another one has too."""
+
+    def column(name: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    hashes, held = column("hashes", "<u4"), column("held", "<u4").astype(np.int64)
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    same = ranked[1:] == ranked[:-1]
+    shared = np.zeros(len(hashes), bool)
+    shared[order[1:][same]] = True
+    shared[order[:-1][same]] = True
+    times = np.add.reduceat(shared, np.cumsum(held) - held, dtype=np.int64) if len(held) else held
+    counted = column("owned", bool) & (times > 0)
+    found, times = column("holders", "<i8")[counted], times[counted]
+    ids = np.concatenate([column("doc_ids", "<i8"), found])
+    return pa.table({
+        "doc_id": pa.array(ids, pa.int64()),
+        "n_shingles": pa.array(np.concatenate([column("sizes", "<i8"), np.zeros(len(found), np.int64)]), pa.int64()),
+        "n_shared": pa.array(np.concatenate([column("known", "<i8"), times]), pa.int64()),
+    })
+
+
 def shared_counts(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
     """Per document the number of its shingles and of those that another document has too.
 
@@ -80,57 +144,12 @@ def shared_counts(rows: DataFrame, sets: Callable[[pa.RecordBatch], Iterator[tup
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, owner, hashes in sets(batch):
-                order = np.argsort(hashes, kind="stable")
-                ranked = hashes[order]
-                repeats = np.concatenate([[False], ranked[1:] == ranked[:-1]]) if len(ranked) else np.zeros(0, bool)
-                shared = np.zeros(len(hashes), bool)
-                shared[order] = repeats | np.concatenate([repeats[1:], [False]]) if len(ranked) else repeats
-                sizes = np.bincount(owner, minlength=len(ids))
-                known = np.bincount(owner[shared], minlength=len(ids))
-                common = ranked[repeats & ~np.concatenate([[False], repeats[:-1]])] if len(ranked) else ranked
-                sent = np.concatenate([hashes[~shared], common])
-                holders = np.concatenate([ids[owner[~shared]], np.full(len(common), -1)])
-                owned = np.concatenate([np.ones(len(sent) - len(common), bool), np.zeros(len(common), bool)])
-                part = (sent * np.uint64(parts) >> np.uint64(HASH_BITS)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                low = (sent & np.uint64(0xFFFFFFFF)).astype("<u4")[order]
-                holders, owned = holders[order].astype("<i8"), owned[order]
-                home = int(ids[0]) % parts
-                filled = [p for p in range(parts) if cuts[p] < cuts[p + 1] or p == home]
-                here = [p == home for p in filled]
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(filled, pa.int32()),
-                    "hashes": [low[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
-                    "holders": [holders[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
-                    "owned": [owned[cuts[p] : cuts[p + 1]].tobytes() for p in filled],
-                    "doc_ids": [ids.astype("<i8").tobytes() if h else b"" for h in here],
-                    "sizes": [sizes.astype("<i8").tobytes() if h else b"" for h in here],
-                    "known": [known.astype("<i8").tobytes() if h else b"" for h in here],
-                })
-
-    def count(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-        hashes, holders, owned = column("hashes", "<u4"), column("holders", "<i8"), column("owned", bool)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        shared = np.zeros(len(hashes), bool)
-        shared[order[1:][same]] = True
-        shared[order[:-1][same]] = True
-        found, times = np.unique(holders[shared & owned], return_counts=True)
-        ids = np.concatenate([column("doc_ids", "<i8"), found])
-        return pa.table({
-            "doc_id": pa.array(ids, pa.int64()),
-            "n_shingles": pa.array(np.concatenate([column("sizes", "<i8"), np.zeros(len(found), np.int64)]), pa.int64()),
-            "n_shared": pa.array(np.concatenate([column("known", "<i8"), times]), pa.int64()),
-        })
+                yield pack_parts(ids, owner, hashes, parts)
 
     packed = rows.mapInArrow(
-        pack, "part int, hashes binary, holders binary, owned binary, doc_ids binary, sizes binary, known binary"
+        pack, "part int, hashes binary, holders binary, held binary, owned binary, doc_ids binary, sizes binary, known binary"
     )
-    counted = packed.groupBy("part").applyInArrow(count, "doc_id long, n_shingles long, n_shared long")
+    counted = packed.groupBy("part").applyInArrow(count_part, "doc_id long, n_shingles long, n_shared long")
     return counted.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
 
 

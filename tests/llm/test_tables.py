@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 import corpus_pipeline
 from driftpanel.llm import jaccard_join, mixing, passages, sharding, vectors
@@ -113,6 +115,27 @@ def brute_components(texts):
     return [(len(s), x) for s, x in zip(sets, label, strict=True)]
 
 
+def test_packed_shingles_name_each_document_once():
+    """Random hashes, a few of them in every set: packed to little more than four bytes each."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 1 << 48, 20, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rng.integers(0, 1 << 48, 980, dtype=np.uint64)])) for _ in range(50)]
+    sets[7] = sets[4]
+    rows = []
+    for first in (0, 25):
+        some = sets[first : first + 25]
+        owner = np.repeat(np.arange(25), [len(s) for s in some])
+        rows.append(jaccard_join.pack_parts(np.arange(first, first + 25), owner, np.concatenate(some), 16))
+    assert sum(r.nbytes for r in rows) < 6 * sum(map(len, sets))
+    table = pa.Table.from_batches(rows)
+    found = {i: [0, 0] for i in range(50)}
+    for part in range(16):
+        for r in jaccard_join.count_part(table.filter(pc.equal(table["part"], part))).to_pylist():
+            found[r["doc_id"]][0] += r["n_shingles"]
+            found[r["doc_id"]][1] += r["n_shared"]
+    assert found == {i: [len(s), len(s) if i in (4, 7) else 20] for i, s in enumerate(sets)}
+
+
 def test_near_copies_match_brute_force(corpus):
     rng = random.Random(4)
     texts = [None, "", " \t", "one two", "One TWO", "one two three"]
