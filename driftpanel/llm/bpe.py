@@ -22,9 +22,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from driftpanel.llm.pieces import PieceEncoder
 from driftpanel.llm.workers import remembered_alone
 
-# Pieces of up to so many bytes are merged together.
+# Pieces of up to so many bytes are merged together, so many at a time: that takes some 20 MB.
 SHORT = 32
-ROWS_TOGETHER = 50_000
+ROWS_TOGETHER = 8_000
 # Documents handed back to Spark at a time.
 ROWS_OUT = 1_000
 NO_PAIR = np.iinfo(np.int64).max

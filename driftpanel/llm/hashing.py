@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
+from driftpanel.llm.workers import remembered_alone
+
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -15,7 +15,7 @@ BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64
 WORD_FACTORS = np.random.default_rng(12).integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+@remembered_alone
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, 2**bits of each."""
     out = []
